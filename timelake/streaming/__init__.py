@@ -1 +1,5 @@
 """Structured Streaming jobs over the event feed."""
+
+from timelake.streaming.feeds import event_feed, flatten_feed, keep_latest_versions, keep_monthly_report, report_table
+
+__all__ = ["event_feed", "flatten_feed", "keep_latest_versions", "keep_monthly_report", "report_table"]
