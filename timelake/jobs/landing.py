@@ -11,12 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timelake.jobs.reports import active_tenants, export_period_reports, tenant_slug
 from timelake.plans.flatten import flatten_records
-from timelake.plans.ingest import ingest, ingest_with_quarantine
+from timelake.plans.ingest import FILE_COLUMN, ingest, ingest_with_quarantine, relative_path, with_source_file
 from timelake.plans.report import as_event_rows, monthly_report
 from timelake.sources import read_events, schema_table, union_schema, write_report
 from timelake.workspace import scratch
 
 
+def tree_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document under ``root`` as a row, with the file it came from relative to ``root``.
+
+    Types are inferred over all files and completed with the landing layout.
+    """
+    rows = with_source_file(read_events(spark, root))
+    return rows.withColumn(FILE_COLUMN, relative_path(FILE_COLUMN, root))
+
+
 def tree_schema(spark: SparkSession, root: str) -> DataFrame:
     """The merged schema of every document under ``root``: one row per field path and type."""
     return schema_table(spark, union_schema(spark, root))

@@ -30,6 +30,7 @@ from timelake.operators import (
     for_tenant,
     in_period,
     latest_per_key,
+    one_per_key,
     replace_payload,
 )
 from timelake.plans.flatten import enrich_events, flatten_records, report_rows
@@ -251,6 +252,17 @@ def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_events(timeline_events(spark, tables_dir))
 
 
+def first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first delivery of every event: one envelope row per eventId, earliest ``receivedAt``.
+
+    NULL eventIds form one group; ties go to the envelope smallest in column
+    order (NULLs last), so the choice is repeatable.
+    """
+    envelope = timeline_events(spark, tables_dir).select(*EVENT_ENVELOPE)
+    order = [F.col("receivedAt").asc()] + [F.col(c).asc_nulls_last() for c in EVENT_ENVELOPE]
+    return one_per_key(envelope, ["eventId"], order)
+
+
 def latest_event_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every event: its latest version, flattened."""
     flat = flatten_records(timeline_events(spark, tables_dir))
@@ -266,6 +278,7 @@ __all__ = [
     "expansion_sizes",
     "first_books",
     "first_versions",
+    "first_arrivals",
     "flattened_events",
     "joined_complaints",
     "joined_levels",
