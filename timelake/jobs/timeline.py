@@ -224,22 +224,24 @@ def unparseable_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of the distinct-count sketch.  Estimates within
-# 5% of the exact count are required; 1% makes that a five-sigma bound.
-ESTIMATE_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 buckets, about 0.8% relative standard error once a
+# group is large, so a 5% bound is six standard errors.  Small groups are held as exact lists of
+# hashed ids, so they are not rounded off by bucket collisions.
+SKETCH_LG_K = 14
 
 
 def report_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct events per tenant and month, to size reports before running them.
 
-    A HyperLogLog++ sketch per group, merged map-side: only sketches cross the
-    shuffle, never event ids.
+    A mergeable HyperLogLog sketch per group, built map-side: only sketches
+    cross the shuffle, never event ids, so a tenant holding a large share of
+    the feed costs one sketch per task.
     """
     events = timeline_events(spark, tables_dir).filter(F.col("tenantId").isNotNull() & F.col("eventId").isNotNull())
     events = with_period(events.select("tenantId", "eventId", "updatedAt")).filter(F.col("ano").isNotNull())
-    return events.groupBy("tenantId", "ano", "mes").agg(
-        F.approx_count_distinct("eventId", ESTIMATE_RSD).cast("double").alias("distinct_events")
-    )
+    sketches = events.groupBy("tenantId", "ano", "mes").agg(F.hll_sketch_agg("eventId", SKETCH_LG_K).alias("sketch"))
+    return sketches.select("tenantId", "ano", "mes",
+                           F.hll_sketch_estimate("sketch").cast("double").alias("distinct_events"))
 
 
 def flattened_events(spark: SparkSession, tables_dir: str) -> DataFrame:
