@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from timelake.functions import (
@@ -104,3 +106,56 @@ def test_functions_plan_has_no_python(spark):
     df = spark.createDataFrame(DATES, "text string, expected date").select(leading_date("text"), F.col("text"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def python_leading_date(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.match(r"^ *(\d{4})-(\d{1,2})-(\d{1,2})(?!\d)", text)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+def python_lenient_int(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"\s*([+-]?\d+)(\.\d+)?\s*", text)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**31) <= value < 2**31 else None
+
+
+DATE_TEXT = st.one_of(
+    st.none(),
+    st.text(alphabet=" 0123456789-T:/Zn", max_size=22),
+    st.builds(lambda y, m, d, tail: f"{y}-{m}-{d}{tail}", st.integers(1990, 2030), st.integers(0, 13),
+              st.integers(0, 32), st.sampled_from(["", "T10:00:00-03:00", " 10:00", "7", ".5Z"])),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=30))
+def test_leading_date_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(leading_date("text")).collect()]
+    assert got == [python_leading_date(t) for t in texts]
+
+
+INT_TEXT = st.one_of(st.none(), st.text(alphabet=" +-.0123456789x\t", max_size=14))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(INT_TEXT, min_size=1, max_size=30))
+def test_lenient_int_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0] for r in df.select(lenient_int("text")).collect()]
+    assert got == [python_lenient_int(t) for t in texts]
