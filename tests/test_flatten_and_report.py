@@ -155,3 +155,43 @@ def test_cross_explode_size_matches_formula(spark):
 def test_flatten_keeps_row_count(spark):
     docs = [copy.deepcopy(base_event(eventId=f"e{i}")) for i in range(10)] + [base_event(event=None)] * 3
     assert flatten_records(frame(spark, docs)).count() == 13
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, small_dir):
+    from tests.conftest import rows_of
+    from timelake.jobs import timeline
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            events = timeline.timeline_events(spark, small_dir)
+            results[mode] = (rows_of(flatten_records(events).collect()),
+                             rows_of(monthly_report(events, 33, 3).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert results["true"] == results["false"]
+
+
+def test_report_row_is_one_of_the_twelve_way_product(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from timelake.jobs import timeline
+
+    events = timeline.timeline_events(spark, small_dir)
+    report = monthly_report(events, 33, 3)
+    lists = events.select("eventId", "updatedAt", F.col("event.diagnosis").alias("d"),
+                          F.col("event.diagnosticHypothesis").alias("h")).collect()
+    by_event = {}
+    for r in lists:
+        by_event.setdefault(r["eventId"], []).append(r)
+    for row in report.collect():
+        candidates = by_event[row["eventId"]]
+
+        def member(version, coded, level, part):
+            values = [None if e is None or e[level] is None else e[level][part] for e in (version[coded] or [])]
+            return row[f"{'diagnosis' if coded == 'd' else 'diagnosticHypothesis'}_{level}_{part}"] in (values or [None])
+
+        assert any(all(member(v, c, lv, p) for c in ("d", "h") for lv in ("chapter", "block", "leaf")
+                       for p in ("code", "title")) for v in candidates)
