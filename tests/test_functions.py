@@ -159,3 +159,15 @@ def test_lenient_int_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(lenient_int("text")).collect()]
     assert got == [python_lenient_int(t) for t in texts]
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from timelake.functions import utc_day
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.sql("SELECT TIMESTAMP '2024-03-31 23:30:00-03:00' AS ts")
+        assert df.select(utc_day("ts")).first()[0] == dt.date(2024, 4, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

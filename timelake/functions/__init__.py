@@ -13,7 +13,7 @@ from timelake.functions.columns import (
     struct_fields,
     zip_level,
 )
-from timelake.functions.dates import leading_date, with_period
+from timelake.functions.dates import leading_date, utc_day, with_period
 
 __all__ = [
     "first_element",
@@ -27,6 +27,7 @@ __all__ = [
     "pluck",
     "size_or_null",
     "struct_fields",
+    "utc_day",
     "with_period",
     "zip_level",
 ]

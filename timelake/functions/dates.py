@@ -33,3 +33,12 @@ def with_period(df: DataFrame, column: str = "updatedAt", year: str = "ano", mon
     """Add integer year and month columns of ``column``'s leading date."""
     date = leading_date(column)
     return df.withColumns({year: F.year(date), month: F.month(date)})
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    timestamp = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(MICROS_PER_DAY)).cast("int"))

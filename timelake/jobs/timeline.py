@@ -20,6 +20,7 @@ from timelake.functions import (
     pluck,
     size_or_null,
     struct_fields,
+    utc_day,
     with_period,
     zip_level,
 )
@@ -224,6 +225,31 @@ def unparseable_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Days between the leading date and the UTC arrival day beyond which a document counts as late:
+# producers write local times at -03:00, so a same-day document can land on the next UTC day.
+LATE_AFTER_DAYS = 1
+
+
+def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant and month of the leading date: documents, late documents and the longest delay.
+
+    A document is late when it lands (UTC day of ``receivedAt``) more than
+    ``LATE_AFTER_DAYS`` days after the date written in ``updatedAt``: it changes
+    a monthly report that may already have been delivered.  Documents without a
+    leading date are left out (they belong to no report; see
+    ``unparseable_date_audit``).  A plain aggregate, combined map-side.
+    """
+    events = timeline_events(spark, tables_dir).select("tenantId", "updatedAt", "receivedAt")
+    date = leading_date("updatedAt")
+    lag = F.datediff(utc_day("receivedAt"), date)
+    rows = events.select("tenantId", F.year(date).alias("ano"), F.month(date).alias("mes"), lag.alias("lag"))
+    return rows.filter(F.col("ano").isNotNull()).groupBy("tenantId", "ano", "mes").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.col("lag") > LATE_AFTER_DAYS).alias("late_documents"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
 # Size of the distinct-count sketch: 2^14 buckets, about 0.8% relative standard error once a
 # group is large, so a 5% bound is six standard errors.  Small groups are held as exact lists of
 # hashed ids, so they are not rounded off by bucket collisions.
@@ -284,6 +310,7 @@ __all__ = [
     "flattened_events",
     "joined_complaints",
     "joined_levels",
+    "late_arrival_audit",
     "latest_event_versions",
     "list_sizes",
     "lookup_fields",
