@@ -104,3 +104,20 @@ def test_streams_resume_without_loss_or_repeats(spark):
     kept = {r["eventId"]: r["eventTypeName"] for r in spark.table(table).collect()}
     assert kept == {"e0": "new", "e1": "new", "e2": "old", "e3": "old"}
     assert spark.createDataFrame([], EVENT_SCHEMA).count() == 0
+
+
+def test_daily_and_monthly_merge_batches_give_the_same_table(spark, small_dir):
+    from timelake.functions import utc_day
+    from timelake.jobs.merge import merge_arrival_batches
+
+    events = timeline.timeline_events(spark, small_dir)
+    first_days = events.filter(utc_day("receivedAt") < F.lit("2023-01-15").cast("date"))
+    arrivals = flatten_records(first_days)
+    results = []
+    for batch in (utc_day("receivedAt"), F.trunc(utc_day("receivedAt"), "month")):
+        table, location = f"cur_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="timelake-merge-")
+        count = merge_arrival_batches(spark, arrivals, batch, table, location)
+        results.append((count, rows_of(spark.table(table).collect())))
+    (daily_batches, daily), (monthly_batches, monthly) = results
+    assert daily_batches > monthly_batches >= 1
+    assert daily == monthly

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timelake.functions import utc_day
 from timelake.jobs.tables import new_table_name
 from timelake.jobs.timeline import timeline_events
 from timelake.plans.flatten import flatten_records
@@ -35,12 +36,13 @@ def current_events_merge(spark: SparkSession, tables_dir: str, period: str = "mo
     """Merge the feed's arrivals into a current-events table, batch by batch in arrival order.
 
     Batches are the arrivals of one UTC ``period`` of ``receivedAt`` (``'day'``
-    for a daily job).  Because a merge keeps the newest version whatever the
+    for a daily job, or ``'week'``, ``'month'``, ``'quarter'``, ``'year'``).  Because a merge keeps the newest version whatever the
     arrival order, the table after the last batch is the same for any batch
     period; a coarser period only means fewer intermediate versions.
     """
     table, location = new_table_name("current_events"), scratch(spark, "current-events")
     arrivals = flatten_records(timeline_events(spark, tables_dir))
-    batch = F.date_trunc(period, F.col("receivedAt"))
+    day = utc_day("receivedAt")
+    batch = day if period == "day" else F.trunc(day, period)
     merge_arrival_batches(spark, arrivals, batch, table, location)
     return spark.table(table)
