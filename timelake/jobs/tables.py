@@ -16,8 +16,8 @@ from timelake.plans.flatten import flatten_records
 from timelake.sources import append_table, create_table, write_table
 from timelake.workspace import scratch
 
-# First instant of the second load in ``create_then_append_across_sessions``.
-SECOND_LOAD_FROM = "2024-01-01 00:00:00"
+# First instant (UTC) of the second load in ``create_then_append_across_sessions``.
+SECOND_LOAD_FROM = "2024-01-01T00:00:00Z"
 
 
 def new_table_name(prefix: str = "raw_events") -> str:
