@@ -171,3 +171,16 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(utc_day("ts")).first()[0] == dt.date(2024, 4, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_zip_fields_agrees_with_zip_level(spark, small_dir):
+    from timelake.functions import pluck, zip_fields
+    from timelake.jobs import timeline
+
+    d = F.col("event").getField("diagnosis")
+    events = timeline.timeline_events(spark, small_dir)
+    by_fields = events.select(zip_fields(diagnosis_leaf_code=pluck(d, "leaf", "code"),
+                                         diagnosis_leaf_title=pluck(d, "leaf", "title")).alias("z"))
+    by_level = events.select(zip_level(d, "diagnosis", "leaf").alias("z"))
+    assert by_fields.dtypes == by_level.dtypes
+    assert [r["z"] for r in by_fields.collect()] == [r["z"] for r in by_level.collect()]

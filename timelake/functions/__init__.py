@@ -11,6 +11,7 @@ from timelake.functions.columns import (
     pluck,
     size_or_null,
     struct_fields,
+    zip_fields,
     zip_level,
 )
 from timelake.functions.dates import leading_date, utc_day, with_period
@@ -29,5 +30,6 @@ __all__ = [
     "struct_fields",
     "utc_day",
     "with_period",
+    "zip_fields",
     "zip_level",
 ]

@@ -108,6 +108,15 @@ def zip_level(coded_list: Column | str, coded: str, level: str) -> Column:
     return F.transform(_as_column(coded_list), pair)
 
 
+def zip_fields(**arrays: Column) -> Column:
+    """Pair arrays by position into an array of structs named after the keywords.
+
+    The shorter arrays are padded with NULL; the result is NULL if any array is
+    NULL.  ``zip_fields(code=a, title=b)`` gives ``array<struct<code, title>>``.
+    """
+    return F.arrays_zip(*[column.alias(name) for name, column in arrays.items()])
+
+
 def first_element(array: Column | str) -> Column:
     """Element 0 of an array; NULL for a NULL or empty array (never raises)."""
     return F.get(_as_column(array), 0)
