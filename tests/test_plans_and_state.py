@@ -17,7 +17,7 @@ from timelake.plans.flatten import flatten_records
 from timelake.plans.merge import merge_newest, newest_per_key
 from timelake.plans.report import monthly_report
 from timelake.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS
-from timelake.streaming import flatten_feed, keep_latest_versions
+from timelake.streaming import flatten_feed, keep_latest_versions, latest_versions_table
 
 
 def plan(df) -> str:
@@ -90,18 +90,19 @@ def test_merging_in_batches_equals_merging_at_once(spark):
 def test_streams_resume_without_loss_or_repeats(spark):
     base = tempfile.mkdtemp(prefix="timelake-stream-")
     feed, sink, checkpoint = f"{base}/feed", f"{base}/sink", f"{base}/checkpoint"
-    table, location, state = f"latest_{uuid.uuid4().hex[:8]}", f"{base}/latest", f"{base}/state"
+    changelog, state = f"{base}/latest", f"{base}/state"
     older = [base_event(eventId=f"e{i}", updatedAt="2024-03-01", eventTypeName="old") for i in range(4)]
     newer = [base_event(eventId=f"e{i}", updatedAt="2024-03-05", eventTypeName="new") for i in range(2)]
     frame(spark, newer).write.mode("append").parquet(feed)
     flatten_feed(spark, feed, sink, checkpoint)
-    keep_latest_versions(spark, feed, table, location, state)
+    keep_latest_versions(spark, feed, changelog, state)
     frame(spark, older).write.mode("append").parquet(feed)
     flatten_feed(spark, feed, sink, checkpoint)
-    keep_latest_versions(spark, feed, table, location, state)
+    keep_latest_versions(spark, feed, changelog, state)
+    keep_latest_versions(spark, feed, changelog, state)
     flatten_feed(spark, feed, sink, checkpoint)
     assert spark.read.parquet(sink).count() == 6
-    kept = {r["eventId"]: r["eventTypeName"] for r in spark.table(table).collect()}
+    kept = {r["eventId"]: r["eventTypeName"] for r in latest_versions_table(spark, changelog).collect()}
     assert kept == {"e0": "new", "e1": "new", "e2": "old", "e3": "old"}
     assert spark.createDataFrame([], EVENT_SCHEMA).count() == 0
 

@@ -1,5 +1,21 @@
 """Structured Streaming jobs over the event feed."""
 
-from timelake.streaming.feeds import event_feed, flatten_feed, keep_latest_versions, keep_monthly_report, report_table
+from timelake.streaming.feeds import (
+    current_rows,
+    event_feed,
+    flatten_feed,
+    keep_latest_versions,
+    keep_monthly_report,
+    latest_versions_table,
+    report_table,
+)
 
-__all__ = ["event_feed", "flatten_feed", "keep_latest_versions", "keep_monthly_report", "report_table"]
+__all__ = [
+    "current_rows",
+    "event_feed",
+    "flatten_feed",
+    "keep_latest_versions",
+    "keep_monthly_report",
+    "latest_versions_table",
+    "report_table",
+]

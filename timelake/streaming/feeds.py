@@ -10,8 +10,12 @@ resumes where the last committed batch ended: nothing is lost or repeated.
   records committed files in its own log, and readers of the sink folder see
   only those, so a batch that failed half-way leaves nothing visible.
 * ``keep_latest_versions`` keeps the newest version of every event as
-  streaming state (one row per eventId in the state store) and merges each
-  batch's changed events into a table.
+  streaming state (one row per eventId in the state store).  Each micro-batch
+  appends the rows of the events it changed to a changelog folder, tagged with
+  the batch id, so a batch costs in proportion to what it changed, not to the
+  table.  ``current_rows`` reads the current table from the changelog: per
+  key, the row of the latest batch.  A batch retried after a failure appends
+  identical rows under the same id, which the read collapses.
 * ``keep_monthly_report`` does the same for one tenant-month report.
 
 Jobs run with ``availableNow``: they process what has arrived, in as many
@@ -23,12 +27,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timelake.operators import for_tenant, in_period
 from timelake.plans.flatten import flatten_records, report_rows
-from timelake.plans.merge import merge_into_table, newest_per_key
+from timelake.plans.merge import newest_per_key
 from timelake.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS, REPORT_COLUMNS
 
 
@@ -53,34 +59,52 @@ def flatten_feed(spark: SparkSession, folder: str, sink: str, checkpoint: str, f
          .option("path", sink).option("checkpointLocation", checkpoint).option("compression", "gzip"))
 
 
-def _merge_sink(table: str, location: str, key: str, version: str, columns: Sequence[str],
-                later: Sequence[str] = ()):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_into_table(spark, batch, table, location, key, version, list(columns), later)
+BATCH_COLUMN = "_batch_id"
 
-    return merge
 
+def _changelog_sink(changelog: str):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").option("compression", "gzip").parquet(changelog)
 
-def keep_latest_versions(spark: SparkSession, folder: str, table: str, location: str, checkpoint: str,
+    return append
+
+
+def current_rows(spark: SparkSession, changelog: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """The current table kept in ``changelog``: per ``key`` value, the row of the latest batch.
+
+    NULL keys form one group.  The read is a partial top-1 per key before the
+    shuffle, like the other version choices.
+    """
+    log = spark.read.parquet(changelog)
+    latest = Window.partitionBy(key).orderBy(F.col(BATCH_COLUMN).desc())
+    ranked = log.withColumn("__rank", F.row_number().over(latest))
+    return ranked.filter(F.col("__rank") == 1).select(*columns)
+
+
+def keep_latest_versions(spark: SparkSession, folder: str, changelog: str, checkpoint: str,
                          files_per_batch: int = 1) -> None:
-    """Keep ``table`` at the newest flattened version of every event seen in the feed.
+    """Keep the newest flattened version of every event seen in the feed.
 
     Streaming state holds one row per eventId (NULL eventIds as one); each
-    micro-batch emits the events whose kept version changed, and those rows are
-    merged into the table.  A version that arrives after a newer one changes
-    nothing.  Re-running a batch after a failure merges the same rows again,
-    which leaves the table as it was.
+    micro-batch appends the current rows of the events it touched to
+    ``changelog``.  A version that arrives after a newer one changes nothing.
+    Read the table with ``latest_versions_table``.
     """
     flat = flatten_records(event_feed(spark, folder, files_per_batch))
     latest = newest_per_key(flat, "eventId", "updatedAt", RAW_EVENT_COLUMNS)
-    sink = _merge_sink(table, location, "eventId", "updatedAt", RAW_EVENT_COLUMNS)
-    _run(latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    _run(latest.writeStream.outputMode("update").foreachBatch(_changelog_sink(changelog))
+         .option("checkpointLocation", checkpoint))
+
+
+def latest_versions_table(spark: SparkSession, changelog: str) -> DataFrame:
+    """The table kept by ``keep_latest_versions``."""
+    return current_rows(spark, changelog, "eventId", RAW_EVENT_COLUMNS)
 
 
-def keep_monthly_report(spark: SparkSession, folder: str, table: str, location: str, checkpoint: str,
+def keep_monthly_report(spark: SparkSession, folder: str, changelog: str, checkpoint: str,
                         tenant_id: int, month: int, year: int | None = None, files_per_batch: int = 1) -> None:
-    """Keep ``table`` at a tenant's monthly report as the feed arrives.
+    """Keep a tenant's monthly report as the feed arrives; read it with ``report_table``.
 
     Rows of other tenants and months are dropped before the state, which holds
     one report row (plus its ``updatedAt``) per eventId.
@@ -89,15 +113,16 @@ def keep_monthly_report(spark: SparkSession, folder: str, table: str, location:
     rows = in_period(report_rows(feed), month, year)
     columns = REPORT_COLUMNS + ["updatedAt"]
     kept = newest_per_key(rows, "eventId", "updatedAt", columns, ties=REPORT_COLUMNS)
-    sink = _merge_sink(table, location, "eventId", "updatedAt", columns)
-    _run(kept.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint))
+    _run(kept.writeStream.outputMode("update").foreachBatch(_changelog_sink(changelog))
+         .option("checkpointLocation", checkpoint))
 
 
-def report_table(spark: SparkSession, table: str) -> DataFrame:
-    """The report kept by ``keep_monthly_report``, in report layout (empty before the first batch)."""
-    if not spark.catalog.tableExists(table):
+def report_table(spark: SparkSession, changelog: str) -> DataFrame:
+    """The report kept by ``keep_monthly_report``, in report layout (empty before any row arrived)."""
+    try:
+        return current_rows(spark, changelog, "eventId", REPORT_COLUMNS)
+    except AnalysisException:
         return spark.createDataFrame([], report_rows_schema(spark))
-    return spark.table(table).select(*REPORT_COLUMNS)
 
 
 def report_rows_schema(spark: SparkSession) -> T.StructType:
@@ -106,9 +131,11 @@ def report_rows_schema(spark: SparkSession) -> T.StructType:
 
 
 __all__ = [
+    "current_rows",
     "event_feed",
     "flatten_feed",
     "keep_latest_versions",
     "keep_monthly_report",
+    "latest_versions_table",
     "report_table",
 ]
