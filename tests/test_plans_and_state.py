@@ -14,7 +14,7 @@ from tests.conftest import rows_of
 from tests.events import base_event, frame
 from timelake.jobs import timeline
 from timelake.plans.flatten import flatten_records
-from timelake.plans.merge import merge_newest, newest_per_key
+from timelake.plans.merge import current_rows, merge_newest, newest_per_key
 from timelake.plans.report import monthly_report
 from timelake.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS
 from timelake.streaming import flatten_feed, keep_latest_versions, latest_versions_table
@@ -116,9 +116,10 @@ def test_daily_and_monthly_merge_batches_give_the_same_table(spark, small_dir):
     arrivals = flatten_records(first_days)
     results = []
     for batch in (utc_day("receivedAt"), F.trunc(utc_day("receivedAt"), "month")):
-        table, location = f"cur_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="timelake-merge-")
-        count = merge_arrival_batches(spark, arrivals, batch, table, location)
-        results.append((count, rows_of(spark.table(table).collect())))
+        changelog = tempfile.mkdtemp(prefix="timelake-merge-") + "/current"
+        count = merge_arrival_batches(spark, arrivals, batch, changelog)
+        table = current_rows(spark, changelog, "eventId", RAW_EVENT_COLUMNS)
+        results.append((count, rows_of(table.collect())))
     (daily_batches, daily), (monthly_batches, monthly) = results
     assert daily_batches > monthly_batches >= 1
     assert daily == monthly

@@ -1,4 +1,9 @@
-"""Jobs that keep a current-events table: the newest version of every event."""
+"""Jobs that keep a current-events table: the newest version of every event.
+
+The table is a changelog of upserts (see ``timelake.plans.merge``): each batch
+appends the rows it changes, and the table is read as the latest row per
+eventId.
+"""
 
 from __future__ import annotations
 
@@ -6,29 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timelake.functions import utc_day
-from timelake.jobs.tables import new_table_name
 from timelake.jobs.timeline import timeline_events
 from timelake.plans.flatten import flatten_records
-from timelake.plans.merge import merge_into_table
+from timelake.plans.merge import current_rows, last_batch, merge_into_changelog
 from timelake.schema import RAW_EVENT_COLUMNS
 from timelake.workspace import scratch
 
 
-def merge_arrival_batches(spark: SparkSession, arrivals: DataFrame, batch: F.Column, table: str,
-                          location: str) -> int:
-    """Merge ``arrivals`` into ``table`` one batch at a time, in batch order; returns the batch count.
+def merge_arrival_batches(spark: SparkSession, arrivals: DataFrame, batch: F.Column, changelog: str,
+                          staging: str | None = None) -> int:
+    """Merge ``arrivals`` into the changelog table one batch at a time, in batch order.
 
     ``batch`` assigns each arrival its batch (for example its arrival day).
-    The list of batch values is collected to drive the loop: one entry per
-    batch, not per row.  Each merge is one Spark job and leaves the table
-    readable at its new version.
+    The arrivals are first written once to ``staging`` (a new folder; one
+    below the session's shared folder by default), partitioned by batch, so each
+    merge reads only its own partition.  The list of batch values is collected
+    to drive the loop: one entry per batch, not per row.  Each merge appends
+    only the rows it changes and leaves the table readable.  Returns the number
+    of batches.
     """
-    keyed = arrivals.withColumn("__batch", batch)
-    batches = [r["__batch"] for r in keyed.select("__batch").distinct().orderBy("__batch").collect()]
-    for value in batches:
-        rows = keyed.filter(F.col("__batch") == F.lit(value)).drop("__batch")
-        merge_into_table(spark, rows, table, location, "eventId", "updatedAt", RAW_EVENT_COLUMNS,
-                         later=["receivedAt"])
+    staging = staging or scratch(spark, "arrivals")
+    arrivals.withColumn("__batch", batch).write.partitionBy("__batch").parquet(staging)
+    staged = spark.read.parquet(staging)
+    batches = [r["__batch"] for r in staged.select("__batch").distinct().orderBy("__batch").collect()]
+    first_id = last_batch(spark, changelog) + 1
+    for offset, value in enumerate(batches):
+        rows = staged.filter(F.col("__batch") == F.lit(value)).drop("__batch")
+        merge_into_changelog(spark, rows, changelog, "eventId", "updatedAt", RAW_EVENT_COLUMNS,
+                             later=["receivedAt"], batch_id=first_id + offset)
     return len(batches)
 
 
@@ -40,9 +50,9 @@ def current_events_merge(spark: SparkSession, tables_dir: str, period: str = "mo
     arrival order, the table after the last batch is the same for any batch
     period; a coarser period only means fewer intermediate versions.
     """
-    table, location = new_table_name("current_events"), scratch(spark, "current-events")
+    changelog = scratch(spark, "current-events")
     arrivals = flatten_records(timeline_events(spark, tables_dir))
     day = utc_day("receivedAt")
     batch = day if period == "day" else F.trunc(day, period)
-    merge_arrival_batches(spark, arrivals, batch, table, location)
-    return spark.table(table)
+    merge_arrival_batches(spark, arrivals, batch, changelog)
+    return current_rows(spark, changelog, "eventId", RAW_EVENT_COLUMNS)

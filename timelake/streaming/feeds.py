@@ -28,13 +28,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timelake.operators import for_tenant, in_period
 from timelake.plans.flatten import flatten_records, report_rows
-from timelake.plans.merge import newest_per_key
+from timelake.plans.merge import BATCH_COLUMN, current_rows, newest_per_key
 from timelake.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS, REPORT_COLUMNS
 
 
@@ -59,9 +59,6 @@ def flatten_feed(spark: SparkSession, folder: str, sink: str, checkpoint: str, f
          .option("path", sink).option("checkpointLocation", checkpoint).option("compression", "gzip"))
 
 
-BATCH_COLUMN = "_batch_id"
-
-
 def _changelog_sink(changelog: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
@@ -70,18 +67,6 @@ def _changelog_sink(changelog: str):
     return append
 
 
-def current_rows(spark: SparkSession, changelog: str, key: str, columns: Sequence[str]) -> DataFrame:
-    """The current table kept in ``changelog``: per ``key`` value, the row of the latest batch.
-
-    NULL keys form one group.  The read is a partial top-1 per key before the
-    shuffle, like the other version choices.
-    """
-    log = spark.read.parquet(changelog)
-    latest = Window.partitionBy(key).orderBy(F.col(BATCH_COLUMN).desc())
-    ranked = log.withColumn("__rank", F.row_number().over(latest))
-    return ranked.filter(F.col("__rank") == 1).select(*columns)
-
-
 def keep_latest_versions(spark: SparkSession, folder: str, changelog: str, checkpoint: str,
                          files_per_batch: int = 1) -> None:
     """Keep the newest flattened version of every event seen in the feed.
