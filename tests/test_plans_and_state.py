@@ -123,3 +123,19 @@ def test_daily_and_monthly_merge_batches_give_the_same_table(spark, small_dir):
     (daily_batches, daily), (monthly_batches, monthly) = results
     assert daily_batches > monthly_batches >= 1
     assert daily == monthly
+
+
+def test_changelog_merge_ignores_late_older_versions(spark):
+    from timelake.plans.merge import BATCH_COLUMN, merge_into_changelog
+
+    changelog = tempfile.mkdtemp(prefix="timelake-changelog-") + "/current"
+    newer = flatten_records(frame(spark, [base_event(updatedAt="2024-03-05", eventTypeName="new")]))
+    older = flatten_records(frame(spark, [base_event(updatedAt="2024-03-01", eventTypeName="old"),
+                                          base_event(eventId="e2", updatedAt="2024-03-01")]))
+    assert merge_into_changelog(spark, newer, changelog, "eventId", "updatedAt", RAW_EVENT_COLUMNS) == 1
+    assert merge_into_changelog(spark, older, changelog, "eventId", "updatedAt", RAW_EVENT_COLUMNS) == 2
+    log = spark.read.parquet(changelog)
+    assert sorted((r["eventId"], r[BATCH_COLUMN]) for r in log.collect()) == [("e1", 1), ("e2", 2)]
+    kept = {r["eventId"]: r["eventTypeName"] for r in current_rows(spark, changelog, "eventId",
+                                                                   RAW_EVENT_COLUMNS).collect()}
+    assert kept == {"e1": "new", "e2": "visit"}
