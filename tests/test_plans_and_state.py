@@ -139,3 +139,23 @@ def test_changelog_merge_ignores_late_older_versions(spark):
     kept = {r["eventId"]: r["eventTypeName"] for r in current_rows(spark, changelog, "eventId",
                                                                    RAW_EVENT_COLUMNS).collect()}
     assert kept == {"e1": "new", "e2": "visit"}
+
+
+def test_compacted_changelog_reads_the_same_and_accepts_merges(spark):
+    from timelake.plans.merge import compact_changelog, merge_into_changelog
+
+    base = tempfile.mkdtemp(prefix="timelake-compact-")
+    changelog, compacted = f"{base}/log", f"{base}/compacted"
+    for day in ("01", "03", "02"):
+        batch = flatten_records(frame(spark, [base_event(updatedAt=f"2024-03-{day}", eventTypeName=day),
+                                              base_event(eventId=f"x{day}")]))
+        merge_into_changelog(spark, batch, changelog, "eventId", "updatedAt", RAW_EVENT_COLUMNS)
+    before = rows_of(current_rows(spark, changelog, "eventId", RAW_EVENT_COLUMNS).collect())
+    assert compact_changelog(spark, changelog, compacted, "eventId", RAW_EVENT_COLUMNS) == 3
+    assert spark.read.parquet(compacted).count() == 4
+    assert rows_of(current_rows(spark, compacted, "eventId", RAW_EVENT_COLUMNS).collect()) == before
+    later = flatten_records(frame(spark, [base_event(updatedAt="2024-03-09", eventTypeName="09")]))
+    assert merge_into_changelog(spark, later, compacted, "eventId", "updatedAt", RAW_EVENT_COLUMNS) == 4
+    kept = {r["eventId"]: r["eventTypeName"] for r in current_rows(spark, compacted, "eventId",
+                                                                   RAW_EVENT_COLUMNS).collect()}
+    assert kept["e1"] == "09"
