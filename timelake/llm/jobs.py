@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timelake.llm.byte_bpe import byte_bpe, text_digest
+from timelake.llm.license_scan import PHRASES, license_places
 from timelake.llm.packing import cut_pieces, pack
+from timelake.llm.repeated_passages import remove_repeated_passages
+from timelake.llm.simhash import near_duplicates
 from timelake.llm.token_counts import token_count
 from timelake.llm.word_tokens import token_ids
 
 SEQUENCE_TOKENS = 2048
+REPEATED_WORDS = 35
+SIMHASH_WORDS = 3
+SIMHASH_BITS = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -55,3 +61,36 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ended = docs.withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
     pieces = cut_pieces(ended, "ids", SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(pieces, ["doc_id", "piece"], SEQUENCE_TOKENS)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that stand elsewhere too: counts and a digest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs, window=REPEATED_WORDS)
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), "[ \\t-\\r]+"), lambda word: word != "")
+    return cut.select("doc_id", "n_words", "n_removed", text_digest(F.array_join(words, " ")).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document (3-word shingles, up to 2 differing bits)."""
+    docs = table(spark, tables_dir, "documents")
+    marked = near_duplicates(docs, words=SIMHASH_WORDS, max_bits=SIMHASH_BITS)
+    return marked.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         "component_id")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document.
+
+    The base columns tell where phrases that name a license stand; ``labels``
+    adds the exact licenses whose notices are complete.
+    """
+    docs = table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", license_places(F.col("text")).alias("found"))
+    named = F.filter("found.places", lambda place: place["label"].isin(*PHRASES))
+    found = found.withColumn("named", named)
+    return found.select(
+        "doc_id", "found.n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.first").alias("first_word"), F.array_max("named.first").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("found.places.label")), ",").alias("labels"), "found.score")
