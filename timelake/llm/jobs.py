@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timelake.llm.byte_bpe import byte_bpe, text_digest
+from timelake.llm.embedding_join import near_vectors
 from timelake.llm.license_scan import PHRASES, license_places
 from timelake.llm.packing import cut_pieces, pack
 from timelake.llm.repeated_passages import remove_repeated_passages
 from timelake.llm.simhash import near_duplicates
 from timelake.llm.token_counts import token_count
+from timelake.llm.vector_search import top_k
 from timelake.llm.word_tokens import token_ids
 
 SEQUENCE_TOKENS = 2048
@@ -94,3 +96,17 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min("named.first").alias("first_word"), F.array_max("named.first").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("named.label")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct("found.places.label")), ",").alias("labels"), "found.score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with its label (cosine 0.98 or more); one of each group is kept."""
+    found = near_vectors(table(spark, tables_dir, "embeddings"), min_cosine=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches among all embeddings for every one whose id is divisible by 50."""
+    vectors = table(spark, tables_dir, "embeddings")
+    found = top_k(vectors, is_query=vectors["vec_id"] % 50 == 0, k=5, scale=256)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
