@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timelake.llm.byte_bpe import byte_bpe, text_digest
 from timelake.llm.embedding_join import near_vectors
+from timelake.llm.importance_resampling import resample
 from timelake.llm.license_scan import PHRASES, license_places
 from timelake.llm.packing import cut_pieces, pack
 from timelake.llm.repeated_passages import remove_repeated_passages
@@ -110,3 +111,14 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings")
     found = top_k(vectors, is_query=vectors["vec_id"] % 50 == 0, k=5, scale=256)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return table(spark, tables_dir, "labels").filter("quality = 1 AND toxic = 0")
+
+
+def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like the good ones (``log_weight``), and whether it is drawn into the corpus."""
+    scored, _ = resample(table(spark, tables_dir, "documents"), good_documents(spark, tables_dir))
+    return scored.select(F.col("id").alias("doc_id"), "log_weight", "noisy", "drawn")
