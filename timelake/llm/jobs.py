@@ -17,6 +17,7 @@ from timelake.llm.embedding_join import near_vectors
 from timelake.llm.importance_resampling import resample
 from timelake.llm.license_scan import PHRASES, license_places
 from timelake.llm.packing import cut_pieces, pack
+from timelake.llm.personal_data import BASE, find_personal_data, labelled_spans
 from timelake.llm.repeated_passages import remove_repeated_passages
 from timelake.llm.simhash import near_duplicates
 from timelake.llm.token_counts import token_count
@@ -54,18 +55,22 @@ def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         text_digest(decode("ids")).alias("decoded_sha256"))
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document, ended by id 0, cut and packed into sequences of 2048 tokens; one row per piece.
+def pack_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every text, ended by id 0, cut and packed into sequences of 2048 tokens; one row per piece.
 
     ``ids_crc32`` lets a reader check the pieces it assembles.
     """
     ids = token_ids(spark, tokenizer_file("word_bpe_49k.json"))
-    docs = table(spark, tables_dir, "documents").select("doc_id", ids("text").alias("ids"))
-    ended = docs.withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
+    ended = docs.select("doc_id", ids("text").alias("ids")).withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
     pieces = cut_pieces(ended, "ids", SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(pieces, ["doc_id", "piece"], SEQUENCE_TOKENS)
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences (see ``pack_texts``)."""
+    return pack_texts(spark, table(spark, tables_dir, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 35 words or more that stand elsewhere too: counts and a digest."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -122,3 +127,21 @@ def document_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much every document reads like the good ones (``log_weight``), and whether it is drawn into the corpus."""
     scored, _ = resample(table(spark, tables_dir, "documents"), good_documents(spark, tables_dir))
     return scored.select(F.col("id").alias("doc_id"), "log_weight", "noisy", "drawn")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts and a digest of the base kinds, and all spans.
+
+    Spans are written ``kind:start:end``, in code points, the end excluded.
+    """
+    found, _ = find_personal_data(table(spark, tables_dir, "documents"))
+    base = {kind: F.col(kind) for kind in BASE}
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    nothing = F.array().cast(found.schema["added"].dataType)
+    return found.select(
+        F.col("id").alias("doc_id"), *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE],
+        text_digest(listed(labelled_spans(base, nothing))).alias("base_sha256"),
+        listed(labelled_spans(base, F.col("added"))).alias("spans"))
