@@ -105,7 +105,7 @@ class Transducer:
     dropped and worked out anew as needed.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
         self.merges = Merges(ranks)
         self.max_states = max_states
         self.restart()

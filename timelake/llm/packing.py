@@ -166,8 +166,8 @@ def cut_pieces(docs: DataFrame, ids: str, capacity: int) -> DataFrame:
     ``ids`` names a binary column of packed 32-bit ids; it is cut along.  Rows without ids give no piece.
     """
     size = F.octet_length(ids) / F.lit(4)
-    last = (F.ceil(size / capacity) - 1).cast("int")
-    pieces = docs.filter(F.octet_length(ids) > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
+    numbers = F.sequence(F.lit(0), F.greatest(F.ceil(size / capacity).cast("int") - 1, F.lit(0)))
+    pieces = docs.withColumn("piece", F.explode(F.when(size > 0, numbers)))
     pieces = pieces.withColumn("start", F.col("piece").cast("long") * capacity)
     pieces = pieces.withColumn(ids, F.substring(F.col(ids), F.col("start").cast("int") * 4 + 1, F.lit(4 * capacity)))
     return pieces.withColumn("length", F.octet_length(ids).cast("long") / 4).withColumn(

@@ -44,16 +44,25 @@ def parts_at_spaces(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Results of ``compute`` by argument; emptied when it holds ``limit`` entries, so memory stays bounded."""
+    """Results of ``compute`` by argument, of which about ``2 * limit`` are kept.
 
-    def __init__(self, compute, limit: int = 800_000):
+    When ``limit`` entries are full they become the older ones, which the next
+    full set replaces; entries still in use move on.  So memory stays bounded
+    and frequent arguments stay.
+    """
+
+    def __init__(self, compute, limit: int = 150_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
