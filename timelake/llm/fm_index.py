@@ -49,23 +49,33 @@ class WaveletMatrix:
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Suffix start positions sorted by their first ``depth`` symbols at least."""
-    rank, span = text.astype(np.int64), 1
+    """Suffix start positions sorted by their first ``depth`` symbols at least; symbols are below the length.
+
+    Doubles the sorted depth in each round.  Up to two million symbols, two ranks
+    and a position fit into one integer, which sorts far faster than an index.
+    """
+    rank, span, size = text.astype(np.int64), 1, len(text)
+    bits = (size + 1).bit_length()
+    positions = np.arange(size)
     while True:
         following = np.zeros_like(rank)
         following[:-span] = rank[span:] + 1
-        key = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(key, kind="stable")
-        changed = np.concatenate([[False], key[order][1:] != key[order][:-1]])
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(changed)
+        key = rank << bits | following
+        if 3 * bits <= 63:
+            packed = np.sort(key << bits | positions)
+            order, key = packed & (1 << bits) - 1, packed >> bits
+        else:
+            order = np.argsort(key)
+            key = key[order]
+        new = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]))
+        rank[order] = new
         span *= 2
-        if span >= depth or span >= len(text) or rank[order[-1]] == len(text) - 1:
+        if span >= min(depth, size) or new[-1] == size - 1:
             return order
 
 
 class WordIndex:
-    """Index over sequences of words (unsigned integers), each at most ``longest`` words long."""
+    """Index over sequences of words (unsigned integers)."""
 
     def __init__(self, sequences: list[np.ndarray]):
         lengths = np.array([len(s) for s in sequences], dtype=np.int64)

@@ -49,6 +49,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to ids and decoded again: token count, and digests of the ids and the decoded text."""
     encode, decode = byte_bpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encode = encode.asNondeterministic()  # else Spark encodes once for the ids and again for the decoder
     encoded = table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), text_digest(F.col("ids")).alias("ids_sha256"),

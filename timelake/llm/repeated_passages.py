@@ -232,7 +232,9 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """
     spark, key = texts.sparkSession, ["id", "digest"]
     anchors = texts.mapInArrow(anchors_of(window), "id string, digest long, anchors array<long>")
-    anchors = anchors.select(*key, F.explode("anchors").alias("anchor"))
+    stored = scratch(spark, "anchors")
+    anchors.write.parquet(stored)
+    anchors = spark.read.schema(anchors.schema).parquet(stored).select(*key, F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     shared = shared.select("anchor", (F.col("n") > CROWDED).alias("crowded"))
     kept = anchors.join(shared, "anchor").groupBy(*key).agg(F.collect_set(F.struct("anchor", "crowded")).alias("found"))
