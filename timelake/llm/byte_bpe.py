@@ -58,7 +58,7 @@ class Merges:
                 self.inner.add(node)
                 node = self.child.setdefault(node << 8 | byte, len(self.child) + 1)
             self.token_at[node] = rank
-        self.apart = Remembered(lambda pair: self.stay_apart(*pair))
+        self.apart = Remembered(lambda pair: self.stay_apart(pair >> 32, pair & 0xFFFFFFFF), 250_000)
 
     def last_merge(self, token: bytes, rank: int) -> tuple[bytes, bytes] | None:
         """The two tokens that ``token`` is merged from; None if merging its bytes never yields it."""
@@ -105,7 +105,7 @@ class Transducer:
     dropped and worked out anew as needed.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
         self.merges = Merges(ranks)
         self.max_states = max_states
         self.restart()
@@ -114,21 +114,22 @@ class Transducer:
         start = (((), None, 0),)
         self.guesses = [start]
         self.numbers = {start: 0}
-        #: By state and byte: the next state, and the tokens written on the way there if any.
+        #: By state and byte: twice the next state, plus one if tokens are written on the way there.
         self.next: dict[int, int] = {}
         self.written: dict[int, tuple[int, ...]] = {}
 
     def step(self, state: int, byte: int) -> int:
         """Work out the transition of ``state`` on ``byte``; it writes the tokens that all guesses agree on."""
         merges, guesses = self.merges, []
+        child, inner, token_at, apart = merges.child, merges.inner, merges.token_at, merges.apart
         for unwritten, last, since in self.guesses[state]:
-            node = merges.child.get(since << 8 | byte)
+            node = child.get(since << 8 | byte)
             if node is None:
                 continue
-            if node in merges.inner:
+            if node in inner:
                 guesses.append((unwritten, last, node))
-            token = merges.token_at.get(node)
-            if token is not None and (last is None or merges.apart[last, token]):
+            token = token_at.get(node)
+            if token is not None and (last is None or apart[last << 32 | token]):
                 guesses.append(((*unwritten, token), token, 0))
         agreed = 0
         for column in zip(*[unwritten for unwritten, _, _ in guesses]):
@@ -142,8 +143,8 @@ class Transducer:
         target = self.numbers.setdefault(key, len(self.guesses))
         if target == len(self.guesses):
             self.guesses.append(key)
-        self.next[state << 8 | byte] = target
-        return target
+        self.next[state << 8 | byte] = move = 2 * target + bool(agreed)
+        return move
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one split piece."""
@@ -151,12 +152,12 @@ class Transducer:
             self.restart()
         following, written, state, ids = self.next, self.written, 0, []
         for byte in piece:
-            move = state << 8 | byte
-            state = following.get(move)
-            if state is None:
-                state = self.step(move >> 8, byte)
-            if move in written:
-                ids.extend(written[move])
+            move = following.get(state << 8 | byte)
+            if move is None:
+                move = self.step(state, byte)
+            if move & 1:
+                ids.extend(written[state << 8 | byte])
+            state = move >> 1
         for unwritten, _, since in self.guesses[state]:
             if not since:
                 ids.extend(unwritten)
@@ -173,7 +174,7 @@ class ByteBpe:
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern)
         self.latin = pattern == SPLIT_PATTERN
-        self.after_space = Remembered(lambda part: self.packed(" " + part))
+        self.after_space = Remembered(lambda part: self.packed(" " + part), 300_000)
 
     def packed(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers, each split piece encoded alone."""
