@@ -2,11 +2,10 @@
 
 A token sequence is what the merges produce exactly if every two neighbouring
 tokens are: merging the bytes of both together must leave the border between
-them.  So a machine that reads bytes only has to remember its last token and
-the bytes since.  It guesses where tokens end; wrong guesses die after a few
-bytes.  Several guesses at once form one state of a deterministic transducer,
-which writes a token as soon as all its guesses agree on it.  States and
-transitions are worked out when a text first needs them and then kept.
+them.  So a machine that reads bytes only has to know which tokens may be under
+way, and which token ended where each of them began.  It writes tokens once all
+those under way agree on them.  States and transitions are worked out when a
+text first needs them and then kept.
 """
 
 from __future__ import annotations
@@ -100,69 +99,75 @@ class Merges:
 class Transducer:
     """Reads the bytes of one split piece and writes its token ids.
 
-    A state is a set of guesses: (tokens not yet written, last token, node of
-    the bytes since).  At most ``max_states`` states are kept; then they are
-    dropped and worked out anew as needed.
+    A state is the set of tokens that may be under way: the nodes reached from
+    every place where one may have begun.  A transition names the tokens that
+    may end there, longest first.  Exactly one of them can stand behind the
+    token before it, so the last one left needs no look at the merges.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    #: Bytes read before the tokens settled by then are written.
+    BLOCK = 4096
+
+    def __init__(self, ranks: dict[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("the ranks lack single bytes")
         self.merges = Merges(ranks)
-        self.max_states = max_states
-        self.restart()
-
-    def restart(self) -> None:
-        start = (((), None, 0),)
-        self.guesses = [start]
-        self.numbers = {start: 0}
-        #: By state and byte: twice the next state, plus one if tokens are written on the way there.
-        self.next: dict[int, int] = {}
-        self.written: dict[int, tuple[int, ...]] = {}
-
-    def step(self, state: int, byte: int) -> int:
-        """Work out the transition of ``state`` on ``byte``; it writes the tokens that all guesses agree on."""
-        merges, guesses = self.merges, []
-        child, inner, token_at, apart = merges.child, merges.inner, merges.token_at, merges.apart
-        for unwritten, last, since in self.guesses[state]:
-            node = child.get(since << 8 | byte)
-            if node is None:
-                continue
-            if node in inner:
-                guesses.append((unwritten, last, node))
-            token = token_at.get(node)
-            if token is not None and (last is None or apart[last << 32 | token]):
-                guesses.append(((*unwritten, token), token, 0))
-        agreed = 0
-        for column in zip(*[unwritten for unwritten, _, _ in guesses]):
-            if column.count(column[0]) < len(column):
-                break
-            agreed += 1
-        if agreed:
-            self.written[state << 8 | byte] = guesses[0][0][:agreed]
-            guesses = [(unwritten[agreed:], last, since) for unwritten, last, since in guesses]
-        key = tuple(guesses)
-        target = self.numbers.setdefault(key, len(self.guesses))
-        if target == len(self.guesses):
-            self.guesses.append(key)
-        self.next[state << 8 | byte] = move = 2 * target + bool(agreed)
+        self.length = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(self.length.values())
+        self.under_way = [(0,)]
+        self.numbers = {(0,): 0}
+        #: By state and byte: the next state, the tokens to check with their lengths, and the one left.
+        self.next: dict[int, tuple[int, tuple[tuple[int, int], ...], int]] = {}
+
+    def step(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...], int]:
+        """Work out the transition of ``state`` on ``byte``."""
+        merges = self.merges
+        reached = [merges.child.get(node << 8 | byte) for node in self.under_way[state]]
+        ending = [merges.token_at[node] for node in reached if node in merges.token_at]
+        key = (*[node for node in reached if node in merges.inner], 0)
+        target = self.numbers.setdefault(key, len(self.under_way))
+        if target == len(self.under_way):
+            self.under_way.append(key)
+        move = target, tuple((token, self.length[token]) for token in ending[:-1]), ending[-1]
+        self.next[state << 8 | byte] = move
         return move
 
+    def settled(self, ends: list[int | None]) -> int:
+        """The last place where a token ends whatever bytes come next: all tokens that may be under way agree on it."""
+        places = set(range(max(0, len(ends) - self.longest), len(ends)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - self.length[ends[last]])
+        return places.pop()
+
+    def tokens_until(self, ends: list[int | None], place: int) -> list[int]:
+        """The tokens from place 0 to ``place``."""
+        ids = []
+        while place:
+            ids.append(ends[place])
+            place -= self.length[ends[place]]
+        return ids[::-1]
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one split piece."""
-        if len(self.guesses) > self.max_states:
-            self.restart()
-        following, written, state, ids = self.next, self.written, 0, []
-        for byte in piece:
-            move = following.get(state << 8 | byte)
-            if move is None:
-                move = self.step(state, byte)
-            if move & 1:
-                ids.extend(written[state << 8 | byte])
-            state = move >> 1
-        for unwritten, _, since in self.guesses[state]:
-            if not since:
-                ids.extend(unwritten)
-                return ids
-        raise ValueError("the ranks lack single bytes of the text")
+        following, apart, state, ids = self.next, self.merges.apart, 0, []
+        #: The token that ends at each place, were the piece to end there; at place 0 the last one written.
+        ends: list[int | None] = [None]
+        for start in range(0, len(piece), self.BLOCK):
+            if start:
+                place = self.settled(ends)
+                ids += self.tokens_until(ends, place)
+                del ends[:place]
+            for byte in piece[start:start + self.BLOCK]:
+                state, options, token = following.get(state << 8 | byte) or self.step(state, byte)
+                for option, length in options:
+                    before = ends[-length]
+                    if before is None or apart[before << 32 | option]:
+                        token = option
+                        break
+                ends.append(token)
+        return ids + self.tokens_until(ends, len(ends) - 1)
 
 
 class ByteBpe:
