@@ -98,15 +98,17 @@ class WordIndex:
         both += np.concatenate([self.smaller[symbol] - self.origin[symbol]] * 2)
         return both[: len(low)], both[len(low):]
 
-    def repeated_windows(self, window: int) -> np.ndarray:
-        """For every position of the indexed text, whether the ``window`` words from there occur more than once.
+    def repeated_windows(self, window: int, searched: np.ndarray | None = None) -> np.ndarray:
+        """For every position in the ``searched`` sequences, whether the ``window`` words from there occur more than once.
 
-        One search per sequence runs from its end to the left.  While what it has read
+        ``searched`` holds numbers of indexed sequences (by default all); positions are those of the
+        indexed text.  One search per sequence runs from its end to the left.  While what it has read
         occurs twice, so does every window inside; when it no longer does, the
         search starts again at the end of the next window that is still open.
         """
         found = np.zeros(len(self.text) + 1, dtype=np.int64)
-        open_ = np.flatnonzero(self.ends - self.starts >= window)
+        searched = np.arange(len(self.starts)) if searched is None else searched
+        open_ = searched[self.ends[searched] - self.starts[searched] >= window]
         start, end = self.starts[open_], self.ends[open_]
         at, low, high = end.copy(), np.zeros_like(end), np.full_like(end, len(self.text))
         while len(start):

@@ -178,11 +178,12 @@ def search_shards(window: int):
     Shards are gathered until they hold ``SHARD_WORDS`` words, and indexed together.
     """
     def search(held: dict[bytes, list[bytes]]) -> pa.RecordBatch:
-        contents = [content for content, copies in held.items() for _ in copies]
         index = WordIndex([unpack_words(words) for copies in held.values() for words in copies])
-        repeated = index.repeated_windows(window)
+        # Both copies of a stretch are indexed and so counted; what holds for one holds for the other.
+        firsts = np.cumsum([0, *map(len, held.values())])[:-1]
+        repeated = index.repeated_windows(window, firsts)
         found = {}
-        for content, start, end in zip(contents, index.starts.tolist(), index.ends.tolist()):
+        for content, start, end in zip(held, index.starts[firsts].tolist(), index.ends[firsts].tolist()):
             edges = np.flatnonzero(np.diff(repeated[start:end], prepend=False, append=False))
             if len(edges):
                 edges[1::2] += window - 1
