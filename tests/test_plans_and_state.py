@@ -125,6 +125,23 @@ def test_daily_and_monthly_merge_batches_give_the_same_table(spark, small_dir):
     assert daily == monthly
 
 
+def test_backlog_merge_appends_what_merges_one_by_one_append(spark):
+    from timelake.jobs.merge import merge_arrival_batches
+    from timelake.plans.merge import BATCH_COLUMN, changelog_of_batches
+
+    rng = random.Random(5)
+    docs = [base_event(eventId=rng.choice(["e1", "e2", "e3", None]), updatedAt=f"2024-03-{rng.randrange(1, 9):02d}",
+                       eventTypeName=str(1 + i // 10), tenantId=rng.randrange(3)) for i in range(60)]
+    arrivals, batch = flatten_records(frame(spark, docs)), F.col("eventTypeName").cast("long")
+    changelog = tempfile.mkdtemp(prefix="timelake-one-by-one-") + "/current"
+    assert merge_arrival_batches(spark, arrivals, batch, changelog) == 6
+    one_by_one = spark.read.parquet(changelog)
+    at_once = changelog_of_batches(arrivals, batch, "eventId", "updatedAt", RAW_EVENT_COLUMNS, later=["receivedAt"])
+    columns = [*RAW_EVENT_COLUMNS, BATCH_COLUMN]
+    assert at_once.count() > 4
+    assert rows_of(at_once.select(*columns).collect()) == rows_of(one_by_one.select(*columns).collect())
+
+
 def test_changelog_merge_ignores_late_older_versions(spark):
     from timelake.plans.merge import BATCH_COLUMN, merge_into_changelog
 

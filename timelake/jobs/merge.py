@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from timelake.functions import utc_day
 from timelake.jobs.timeline import timeline_events
 from timelake.plans.flatten import flatten_records
-from timelake.plans.merge import current_rows, last_batch, merge_into_changelog
+from timelake.plans.merge import changelog_of_batches, current_rows, last_batch, merge_into_changelog
 from timelake.schema import RAW_EVENT_COLUMNS
 from timelake.workspace import scratch
 
@@ -42,17 +42,20 @@ def merge_arrival_batches(spark: SparkSession, arrivals: DataFrame, batch: F.Col
     return len(batches)
 
 
-def current_events_merge(spark: SparkSession, tables_dir: str, period: str = "month") -> DataFrame:
-    """Merge the feed's arrivals into a current-events table, batch by batch in arrival order.
+def arrival_day(received_at: str = "receivedAt") -> F.Column:
+    """Number of the UTC day of arrival; rows without a time of arrival come first."""
+    return F.coalesce(F.unix_date(utc_day(received_at)), F.lit(0))
 
-    Batches are the arrivals of one UTC ``period`` of ``receivedAt`` (``'day'``
-    for a daily job, or ``'week'``, ``'month'``, ``'quarter'``, ``'year'``).  Because a merge keeps the newest version whatever the
-    arrival order, the table after the last batch is the same for any batch
-    period; a coarser period only means fewer intermediate versions.
+
+def current_events_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-events table after merging the feed's arrivals day by day, in day order.
+
+    The days since the feed began are a backlog, so their merges run as one job.
+    It leaves the changelog that daily merges would: each UTC day's batch holds
+    the events that day added or renewed.
     """
     changelog = scratch(spark, "current-events")
     arrivals = flatten_records(timeline_events(spark, tables_dir))
-    day = utc_day("receivedAt")
-    batch = day if period == "day" else F.trunc(day, period)
-    merge_arrival_batches(spark, arrivals, batch, changelog)
+    merged = changelog_of_batches(arrivals, arrival_day(), "eventId", "updatedAt", RAW_EVENT_COLUMNS, later=["receivedAt"])
+    merged.write.option("compression", "gzip").parquet(changelog)
     return current_rows(spark, changelog, "eventId", RAW_EVENT_COLUMNS)
