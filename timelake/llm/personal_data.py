@@ -5,7 +5,8 @@ numbers (Luhn) and international phone numbers.  For everything else,
 generators with high recall propose spans that may overlap, and boosted trees
 decide.  The trees use the format of a span and the words before it.  They learn
 from the spans of the corpus whose nature is plain from their surroundings or
-from a checksum, and their threshold is set on spans held out from training.
+from a checksum, and their threshold is set by cross-validation.  Spans that are
+plainly secrets are accepted whatever the trees say.
 """
 
 from __future__ import annotations
@@ -109,13 +110,19 @@ def feature_bits(value: Column, before: Column) -> Column:
     return total
 
 
+def surely(value: Column, before: Column) -> Column:
+    """Whether a span is plainly a secret: named before as one, or an access key by its fixed form."""
+    return before.rlike(NAMED_BEFORE) | value.rlike("^AKIA[0-9A-Z]{16}$")
+
+
 def proposed_spans(text: Column) -> Column:
     """Spans of all generators, with their kind and features; they may overlap one another."""
     def described(spans: Column, kind: str) -> Column:
         return F.transform(spans, lambda span: F.struct(
             F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
             span["value"].alias("value"), span["before"].alias("before"),
-            feature_bits(span["value"], span["before"]).alias("bits")))
+            feature_bits(span["value"], span["before"]).alias("bits"),
+            surely(span["value"], span["before"]).alias("sure")))
 
     kinds = []
     for kind, pattern in PROPOSED.items():
@@ -171,45 +178,59 @@ def scores(features: np.ndarray, trees: list[tuple]) -> np.ndarray:
     return sum((np.array(tree[3])[leaves(features, tree)] for tree in trees), np.zeros(len(features)))
 
 
-def fit_trees(candidates: DataFrame, precision: float = 0.95) -> Trees:
+def bits_of(numbers: np.ndarray) -> np.ndarray:
+    """One row of features for each number made by ``feature_bits``."""
+    return numbers[:, None] >> np.arange(len(FEATURES)) & 1
+
+
+def lowest_score(score: np.ndarray, yes: np.ndarray, no: np.ndarray, precision: float) -> float:
+    """The lowest score at which ``precision`` of the spans with that score or more are positive; infinite if none."""
+    order = np.argsort(-score, kind="stable")
+    score, right, every = score[order], yes[order].cumsum(), (yes + no)[order].cumsum()
+    good = np.flatnonzero((right >= precision * every) & np.append(score[1:] < score[:-1], True))
+    return float(score[good[-1]]) if len(good) else float("inf")
+
+
+def fit_trees(candidates: DataFrame, precision: float = 0.95, folds: int = 5) -> Trees:
     """Trees and threshold from all candidate spans of a corpus.
 
-    Spans named before as a password, token or account are positive; so are
-    access keys by their fixed form.  Numbers that fail the rules of cards and
+    Spans that are ``sure`` are positive.  Numbers that fail the rules of cards and
     words with few digits and no such name are negative.  The rest has no label.
-    Half of the labelled spans, by hash of their value, set the threshold: the
-    lowest score at which ``precision`` of those accepted are positive.  The
-    driver gets one row per combination of features, whatever the size.
+    Copies of a value count once.  The values are dealt into ``folds`` by hash, and
+    each fold is scored by trees that learned from the others; the threshold is the
+    lowest score at which ``precision`` of those accepted are positive.  Where all
+    positive values share a fold, nothing can be held out, and the final trees'
+    own scores set it.  The driver gets one row per fold and combination of
+    features, whatever the size.
     """
-    named = F.col("before").rlike(NAMED_BEFORE) | F.col("value").rlike("^AKIA[0-9A-Z]{16}$")
     plain = ~F.col("before").rlike(r"[=:]\W*$") & F.col("value").rlike("^[A-Za-z]*[0-9]{1,3}[A-Za-z]*$|[a-z]{6}|^[0-9 .-]+$")
-    labelled = candidates.withColumn("label", F.when(named, 1).when(plain, 0)).filter("label IS NOT NULL")
-    held_out = F.pmod(F.xxhash64("value"), F.lit(2)).alias("held_out")
-    table = np.array([tuple(row) for row in labelled.groupBy("bits", held_out).agg(
-        F.sum("label"), F.sum(1 - F.col("label"))).collect()], dtype=np.int64).reshape(-1, 4)
-    features = table[:, :1] >> np.arange(len(FEATURES)) & 1
-    training = table[:, 1] == 0
-    if not table[training, 2].sum():
+    labelled = candidates.select("bits", F.xxhash64("value").alias("hash"), F.when(F.col("sure"), 1).when(plain, 0).alias("label"))
+    values = labelled.filter("label IS NOT NULL").distinct()
+    table = np.array([tuple(row) for row in values.groupBy("bits", F.pmod("hash", F.lit(folds)).alias("fold")).agg(
+        F.sum("label"), F.sum(1 - F.col("label"))).orderBy("bits", "fold").collect()], dtype=np.int64).reshape(-1, 4)
+    numbers, fold, yes, no = table.T
+    if not yes.sum():
         return Trees([], float("inf"))
-    trees = boost(features[training], table[training, 2], table[training, 3])
-    held = table[~training] if (~training).any() else table
-    score = scores(held[:, :1] >> np.arange(len(FEATURES)) & 1, trees)
-    order = np.argsort(-score, kind="stable")
-    yes, every = held[order, 2].cumsum(), (held[order, 2] + held[order, 3]).cumsum()
-    good = np.flatnonzero((yes >= precision * every) & np.append(score[order][1:] < score[order][:-1], True))
-    return Trees(trees, float(score[order][good[-1]]) if len(good) else float("inf"))
+    features = bits_of(numbers)
+    trees = boost(features, yes, no)
+    score = scores(features, trees)
+    if len(np.unique(fold[yes > 0])) > 1:
+        for n in np.unique(fold):
+            held = fold == n
+            score[held] = scores(features[held], boost(features[~held], yes[~held], no[~held]))
+    return Trees(trees, lowest_score(score, yes, no, precision))
 
 
 def accepted(spans: Column, trees: Trees) -> Column:
-    """The proposed spans that the trees accept.
+    """The proposed spans that are sure or that the trees accept.
 
     There are only ``2 ** len(FEATURES)`` combinations of features, so the trees are
     evaluated on each once; spans look their combination up.
     """
     every = np.arange(1 << len(FEATURES))
-    score = scores(every[:, None] >> np.arange(len(FEATURES)) & 1, trees.trees)
+    score = scores(bits_of(every), trees.trees)
     table = F.lit("".join("1" if s >= trees.threshold else "0" for s in score))
-    return F.filter(spans, lambda span: F.substring(table, span["bits"] + 1, F.lit(1)) == "1")
+    return F.filter(spans, lambda span: span["sure"] | (F.substring(table, span["bits"] + 1, F.lit(1)) == "1"))
 
 
 SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
