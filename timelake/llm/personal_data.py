@@ -29,28 +29,49 @@ BASE = {
 }
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?:\.|$)){4}$"
 
+SECRET_NAMES = r"(?:password|passwd|pwd|secret|token|api.?key|access.?key)"
+NUMBER_NAMES = r"(?:iban|account|ssn|phone|mobile|\b(?:tel|call|cell|fax))"
+#: What may stand between such a name and its value: ``password: x``, ``"token" = "x"``, ``account no. x``.
+JOINED = (r"(?=[ \t\"':=.#])(?:[ \t](?:number|no|nr)\b)?+\.?+[\"']?+[ \t]*+(?:(?:is|was)\b[ \t]*+)?+"
+          r"(?:[:=#]{1,2}+>?+[ \t]*+)?+[\"']?+")
+NAMING = rf"(?i:{SECRET_NAMES}(?!\.){JOINED}|{NUMBER_NAMES}{JOINED})"
+
 #: Generators: what could be a secret, a bank account, a national number or a phone number without country code.
+#: Whatever follows a name counts, with the name as part of the match; the rest must have the form.
 PROPOSED = {
-    "secret": r"[A-Za-z0-9+/_-]{12,}+",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+",
-    "number": r"\b[0-9]{2,4}(?:[ .-][0-9]{2,4}){2,3}+\b",
+    "secret": rf"(?i:{SECRET_NAMES}(?!\.){JOINED})"
+              r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"'<>,;]*[^\s\"'<>,;.:?)\]}])"
+              r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+",
+    "account": r"\b[A-Z]{2}[0-9]{2}(?:(?: ?[A-Z0-9]{4}){3,7}+(?: ?[A-Z0-9]{1,3}\b)?+|(?: ?[A-Z0-9]{4}){2} ?[A-Z0-9]{3}\b)",
+    "number": rf"(?i:{NUMBER_NAMES}{JOINED})"
+              r"(?:\([0-9]++\)|[0-9]++)(?:[ .-]?+(?:\([0-9]++\)|[0-9]{2,}+))*+"
+              r"|\b[0-9]{2,4}(?:[ .-][0-9]{2,4}){2,3}+\b",
 }
 #: Characters before a span that count as its context.
 CONTEXT = 24
-NAMED_BEFORE = r"(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|iban|account|ssn|phone|tel|mobile)\W{0,4}$"
 
-#: Format and context features of a span: conditions on its text and on the text before it.
+
+def named(before: Column, names: str) -> Column:
+    """Whether the text before a span ends in one of ``names``."""
+    return before.rlike(rf"(?i){names}(?:\W{{0,4}}|{JOINED})$")
+
+
+#: Features of a span: its generator, and conditions on its text and on the text before it.
 FEATURES = {
-    "has_lower": lambda value, before: value.rlike("[a-z]"),
-    "has_upper": lambda value, before: value.rlike("[A-Z]"),
-    "has_sign": lambda value, before: value.rlike("[^A-Za-z0-9]"),
-    "hex_only": lambda value, before: value.rlike("^[0-9a-f]+$"),
-    "long": lambda value, before: F.length(value) >= 16,
-    "very_long": lambda value, before: F.length(value) >= 32,
-    "many_digits": lambda value, before: 4 * F.length(digits(value)) >= F.length(value),
-    "mixed": lambda value, before: value.rlike("([0-9][A-Za-z]+){3}"),
-    "assigned": lambda value, before: before.rlike("[=:][\\s\"']*$"),
-    "quoted": lambda value, before: before.rlike("[\"']$"),
+    "has_lower": lambda kind, value, before: value.rlike("[a-z]"),
+    "has_upper": lambda kind, value, before: value.rlike("[A-Z]"),
+    "has_sign": lambda kind, value, before: value.rlike("[^A-Za-z0-9]"),
+    "hex_only": lambda kind, value, before: value.rlike("^[0-9a-f]+$"),
+    "long": lambda kind, value, before: F.length(value) >= 16,
+    "very_long": lambda kind, value, before: F.length(value) >= 32,
+    "many_digits": lambda kind, value, before: 4 * F.length(digits(value)) >= F.length(value),
+    "mixed": lambda kind, value, before: value.rlike("([0-9][A-Za-z]+){3}"),
+    "assigned": lambda kind, value, before: before.rlike("[=:][\\s\"']*$"),
+    "quoted": lambda kind, value, before: before.rlike("[\"']$"),
+    "account": lambda kind, value, before: F.lit(kind == "account"),
+    "number": lambda kind, value, before: F.lit(kind == "number"),
+    "named_secret": lambda kind, value, before: named(before, SECRET_NAMES),
+    "named_number": lambda kind, value, before: named(before, NUMBER_NAMES),
 }
 
 
@@ -102,35 +123,48 @@ def base_spans(text: Column) -> dict[str, Column]:
     return out
 
 
-def feature_bits(value: Column, before: Column) -> Column:
+def feature_bits(kind: str, value: Column, before: Column) -> Column:
     """The features of a span as a number, one bit each."""
     total = F.lit(0)
-    for bit, holds in enumerate(FEATURES.values()):
-        total = total + F.when(holds(value, before), 1 << bit).otherwise(0)
+    for place, holds in enumerate(FEATURES.values()):
+        total = total + F.when(holds(kind, value, before), 1 << place).otherwise(0)
     return total
 
 
-def surely(value: Column, before: Column) -> Column:
-    """Whether a span is plainly a secret: named before as one, or an access key by its fixed form."""
-    return before.rlike(NAMED_BEFORE) | value.rlike("^AKIA[0-9A-Z]{16}$")
+def surely(kind: str, value: Column, before: Column) -> Column:
+    """Whether a span is plainly a secret: named before as one, or an access key by its fixed form.
+
+    Short values need more than a name, as in ``the secret garden`` or ``account 7``.
+    """
+    if kind == "account":
+        return named(before, f"(?:{SECRET_NAMES}|{NUMBER_NAMES})")
+    if kind == "number":
+        return named(before, f"(?:{SECRET_NAMES}|{NUMBER_NAMES})") & (F.length(digits(value)) >= 6)
+    long = named(before, f"(?:{SECRET_NAMES}|{NUMBER_NAMES})") & (F.length(value) >= 12) & value.rlike("[0-9]")
+    password = named(before, "(?:password|passwd|pwd)") & (before.rlike("[=:]") | value.rlike("[0-9]"))
+    told = named(before, SECRET_NAMES) & before.rlike(r"[=:]|\b(?:is|was)\b") & value.rlike("[0-9!@#$%^&*+=/_~]")
+    return long | password | told | value.rlike("^AKIA[0-9A-Z]{16}$")
 
 
 def proposed_spans(text: Column) -> Column:
     """Spans of all generators, with their kind and features; they may overlap one another."""
-    def described(spans: Column, kind: str) -> Column:
-        return F.transform(spans, lambda span: F.struct(
-            F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-            span["value"].alias("value"), span["before"].alias("before"),
-            feature_bits(span["value"], span["before"]).alias("bits"),
-            surely(span["value"], span["before"]).alias("sure")))
+    def described(kind: str, span: Column) -> Column:
+        name = F.regexp_extract(span["value"], f"^{NAMING}", 0)
+        value = F.substring(span["value"], F.length(name) + 1, F.length(span["value"]))
+        return F.struct(F.lit(kind).alias("kind"), (span["start"] + F.length(name)).alias("start"), span["end"].alias("end"),
+                        value.alias("value"), F.when(name != "", name).otherwise(span["before"]).alias("before"))
 
-    kinds = []
-    for kind, pattern in PROPOSED.items():
-        found = matches(text, pattern, CONTEXT)
-        if kind == "secret":
-            found = F.filter(found, lambda span: span["value"].rlike("[0-9]"))
-        kinds.append(described(found, kind))
-    return F.when(text.rlike("[0-9]"), F.concat(*kinds))
+    def judged(kind: str, span: Column) -> Column:
+        value, before = span["value"], span["before"]
+        return F.struct(*[span[name].alias(name) for name in ("kind", "start", "end", "value", "before")],
+                        feature_bits(kind, value, before).alias("bits"), surely(kind, value, before).alias("sure"))
+
+    def found(kind: str, pattern: str) -> Column:
+        worth = text.rlike(f"[0-9]|(?i:{SECRET_NAMES})" if kind == "secret" else "[0-9]")
+        spans = F.when(worth, matches(text, pattern, CONTEXT)).otherwise(F.array().cast(MATCHES))
+        return F.transform(F.transform(spans, lambda span: described(kind, span)), lambda span: judged(kind, span))
+
+    return F.concat(*[found(kind, pattern) for kind, pattern in PROPOSED.items()])
 
 
 class Trees(NamedTuple):
@@ -140,6 +174,13 @@ class Trees(NamedTuple):
     threshold: float
 
 
+def bit(feature: str) -> int:
+    return 1 << list(FEATURES).index(feature)
+
+
+NAMED = bit("named_secret") | bit("named_number")
+
+
 def leaves(features: np.ndarray, tree: tuple) -> np.ndarray:
     first, if_no, if_yes, _ = tree
     top = features[:, first]
@@ -208,7 +249,10 @@ def fit_trees(candidates: DataFrame, precision: float = 0.95, folds: int = 5) ->
     values = labelled.filter("label IS NOT NULL").distinct()
     table = np.array([tuple(row) for row in values.groupBy("bits", F.pmod("hash", F.lit(folds)).alias("fold")).agg(
         F.sum("label"), F.sum(1 - F.col("label"))).orderBy("bits", "fold").collect()], dtype=np.int64).reshape(-1, 4)
-    numbers, fold, yes, no = table.T
+    # A secret or an account has its form without a name too; a plain number means nothing without one.
+    unnamed = table[(table[:, 2] > 0) & (table[:, 0] & bit("number") == 0) & (table[:, 0] & NAMED != 0)]
+    unnamed = unnamed * [1, 1, 1, 0] & [~NAMED, -1, -1, -1]
+    numbers, fold, yes, no = np.concatenate([table, unnamed]).T
     if not yes.sum():
         return Trees([], float("inf"))
     features = bits_of(numbers)
@@ -229,8 +273,8 @@ def accepted(spans: Column, trees: Trees) -> Column:
     """
     every = np.arange(1 << len(FEATURES))
     score = scores(bits_of(every), trees.trees)
-    table = F.lit("".join("1" if s >= trees.threshold else "0" for s in score))
-    return F.filter(spans, lambda span: span["sure"] | (F.substring(table, span["bits"] + 1, F.lit(1)) == "1"))
+    table = F.lit(bytearray(score >= trees.threshold))
+    return F.filter(spans, lambda span: span["sure"] | (F.substring(table, span["bits"] + 1, F.lit(1)) == F.lit(bytearray([1]))))
 
 
 SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
