@@ -27,14 +27,64 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Notices and grants with their exact licenses.
+#: License texts from the first words of the grant to the end of the disclaimer.  Curly quotes belong to their word.
+MIT_GRANT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files<<beginOptional>> (the
+<<var;name="quoted";original="Software";match="software|“software”|work">>)<<endOptional>>, to deal in the
+<<var;name="thing";original="Software";match="software|work">> without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+<<var;name="thing";original="Software";match="software|work">>, and to permit persons to whom the
+<<var;name="thing";original="Software";match="software|work">> is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice<<beginOptional>> (including the next paragraph)<<endOptional>>
+shall be included in all copies or substantial portions of the
+<<var;name="thing";original="Software";match="software|work">>.
+
+THE <<var;name="thing";original="SOFTWARE";match="software|work">> IS PROVIDED
+<<var;name="as";original="AS";match="as|“as">> <<var;name="is";original="IS";match="is|is”">>, WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+<<var;name="infringement";original="NONINFRINGEMENT";match="noninfringement|non">><<beginOptional>> INFRINGEMENT
+<<endOptional>>. IN NO EVENT SHALL <<var;name="holder";original="THE AUTHORS OR COPYRIGHT HOLDERS";match=".{0,20}">> BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE <<var;name="thing";original="SOFTWARE";match="software|work">> OR THE USE OR OTHER DEALINGS
+IN THE <<var;name="thing";original="SOFTWARE";match="software|work">>.
+"""
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+<<beginOptional>><<var;name="bullet";original="1.";match="1|a|i">><<endOptional>> Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+
+<<beginOptional>><<var;name="bullet";original="2.";match="2|b|ii">><<endOptional>> Redistributions in binary form must
+reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
+other materials provided with the distribution.
+"""
+BSD_ENDORSEMENT = """
+<<beginOptional>><<var;name="bullet";original="3.";match="3|c|iii">><<endOptional>> Neither the
+<<var;name="name";original="name";match="name|names">>
+<<var;name="holder";original="of the copyright holder";match=".{0,20}">> nor the names of
+<<var;name="whose";original="its";match=".{0,5}">> contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY <<var;name="holder";original="THE COPYRIGHT HOLDERS AND CONTRIBUTORS";match=".{0,20}">>
+<<var;name="as";original="AS";match="as|“as">> <<var;name="is";original="IS";match="is|is”">> AND ANY <<var;name="express";original="EXPRESS";match="express|expressed">> OR IMPLIED WARRANTIES, INCLUDING, BUT
+NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL <<var;name="holder";original="THE COPYRIGHT HOLDER OR CONTRIBUTORS";match=".{0,20}">> BE LIABLE FOR ANY
+DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
+#: Notices and license texts with their exact licenses.
 TEMPLATES = {
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0<<beginOptional>> (the "License")<<endOptional>>',
     "MIT": '<<var;name="verb";original="Released";match="released|licensed|distributed|available">> under the '
            "<<beginOptional>>terms of the <<endOptional>>MIT License",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                 "associated documentation files<<beginOptional>> (the \"Software\")<<endOptional>>, to deal in the "
-                 '<<var;name="thing";original="Software";match="software|work">> without restriction',
+    "MIT-grant": MIT_GRANT,
     "GPL-2.0": "GNU General Public License<<beginOptional>> as published by the Free Software Foundation; either"
                "<<endOptional>><<beginOptional>>,<<endOptional>> version 2",
     "GPL-3.0": "GNU General Public License<<beginOptional>> as published by the Free Software Foundation, either"
@@ -42,9 +92,8 @@ TEMPLATES = {
     "CC-BY-4.0": "licensed under <<beginOptional>>a <<endOptional>>CC BY 4.0",
     "CC-BY-SA-4.0": "licensed under <<beginOptional>>a <<endOptional>>CC BY-SA 4.0",
     "CC-BY-NC-4.0": "licensed under <<beginOptional>>a <<endOptional>>CC BY-NC 4.0",
-    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    'provided that the following conditions are met<<var;name="rest";original="";match=".{0,80}">> '
-                    "this list of conditions and the following disclaimer",
+    "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "BSD-3-Clause": BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER,
 }
 
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;.*?)>>", re.DOTALL)
