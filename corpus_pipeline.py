@@ -47,7 +47,7 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2048 tokens."""
+    """The tokens of every piece of every document, and their place in training sequences of 2048 tokens."""
     return pack_texts(spark, docs)
 
 

@@ -56,20 +56,29 @@ def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         text_digest(decode("ids")).alias("decoded_sha256"))
 
 
+def text_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every text as token ids, ended by id 0 and cut into pieces of up to 2048 tokens, with their checksums."""
+    ids = token_ids(spark, tokenizer_file("word_bpe_49k.json"))
+    ended = docs.select("doc_id", ids("text").alias("ids")).withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
+    return cut_pieces(ended, "ids", SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every text, ended by id 0, cut and packed into sequences of 2048 tokens; one row per piece.
 
-    ``ids_crc32`` lets a reader check the pieces it assembles.
+    ``ids`` has the tokens of the piece as packed 32-bit numbers, low byte first.
+    A sequence is its pieces in the order of ``offset``.
     """
-    ids = token_ids(spark, tokenizer_file("word_bpe_49k.json"))
-    ended = docs.select("doc_id", ids("text").alias("ids")).withColumn("ids", F.concat("ids", F.unhex(F.lit("00000000"))))
-    pieces = cut_pieces(ended, "ids", SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, ["doc_id", "piece"], SEQUENCE_TOKENS)
+    return pack(text_pieces(spark, docs), ["doc_id", "piece"], SEQUENCE_TOKENS, group_rows=25_000)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences (see ``pack_texts``)."""
-    return pack_texts(spark, table(spark, tables_dir, "documents"))
+    """Where all documents lie in training sequences (see ``pack_texts``).
+
+    In place of the tokens, ``ids_crc32`` lets a reader check the pieces it assembles.
+    """
+    pieces = text_pieces(spark, table(spark, tables_dir, "documents")).drop("ids")
+    return pack(pieces, ["doc_id", "piece"], SEQUENCE_TOKENS)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
