@@ -30,10 +30,19 @@ def choose_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, words=SIMHASH_WORDS, max_bits=SIMHASH_BITS)
-    others = groups.filter("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Ids may be NULL or repeated, so rows are told apart by a number of their own.  It
+    is stored with them, since another read of the same table might number them differently.
+    """
+    stored = scratch(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).withColumn("__hash", F.xxhash64("text")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = near_duplicates(rows, id_column="__row", words=SIMHASH_WORDS, max_bits=SIMHASH_BITS)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__hash", "__row")
+    kept = rows.select("__row", order.alias("order")).join(groups.withColumnRenamed("id", "__row"), "__row")
+    kept = kept.groupBy("component_id").agg(F.min("order")["__row"].alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

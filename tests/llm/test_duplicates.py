@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from timelake.llm import repeated_passages
 from timelake.llm.components import connected_components
 from timelake.llm.embedding_join import near_vectors
@@ -100,6 +101,14 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(RANDOM.choices(["a", "b", "c", "D"], k=150)) for _ in range(3))
+    rows = [(1, one), (1, one), (1, two), (2, two), (None, three), (None, three), (7, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 1), (two, 1), (three, None)])
+
+
 def made_vectors() -> list[tuple]:
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 8))
