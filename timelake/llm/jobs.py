@@ -16,11 +16,14 @@ from timelake.llm.byte_bpe import byte_bpe, text_digest
 from timelake.llm.embedding_join import near_vectors
 from timelake.llm.importance_resampling import resample
 from timelake.llm.license_scan import PHRASES, license_places
+from timelake.llm.merkle_manifest import leaf, manifest
+from timelake.llm.ordering import group_key
 from timelake.llm.packing import cut_pieces, pack
 from timelake.llm.personal_data import BASE, find_personal_data, labelled_spans
 from timelake.llm.repeated_passages import remove_repeated_passages
 from timelake.llm.simhash import near_duplicates
 from timelake.llm.token_counts import token_count
+from timelake.llm.turn_repair import repair, turn_digests
 from timelake.llm.vector_search import top_k
 from timelake.llm.word_tokens import token_ids
 
@@ -155,3 +158,23 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE],
         text_digest(listed(labelled_spans(base, nothing))).alias("base_sha256"),
         listed(labelled_spans(base, F.col("added"))).alias("spans"))
+
+
+def document_manifest(docs: DataFrame, received_text: str) -> DataFrame:
+    """The Merkle manifest of documents by language, checked against the texts that were received.
+
+    ``received_text`` names the column with the texts as received; the other fields count as unchanged.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    received = [received_text if field == "text" else field for field in fields]
+    leaves = docs.select("doc_id", "lang", leaf(map(F.col, fields)).alias("leaf"), leaf(map(F.col, received)).alias("received"))
+    return manifest(leaves, "doc_id", "lang", "leaf", "received").withColumnRenamed("id", "doc_id")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and least repair of every conversation, with a digest of the repaired turns."""
+    audits, repaired = repair(turns, "conv_id")
+    nothing = text_digest(F.lit(""))
+    joined = audits.withColumn("conversation", group_key(F.col("id"))).join(turn_digests(repaired), "conversation", "left")
+    return joined.select(F.col("id").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+                         F.coalesce("repaired_sha256", nothing).alias("repaired_sha256"))
