@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from timelake.llm.byte_bpe import byte_bpe, text_digest
 from timelake.llm.embedding_join import near_vectors
 from timelake.llm.importance_resampling import resample
+from timelake.llm.interpolated_model import score_texts
 from timelake.llm.license_scan import PHRASES, license_places
 from timelake.llm.merkle_manifest import leaf, manifest
 from timelake.llm.ordering import group_key
@@ -178,3 +179,11 @@ def conversation_repairs(turns: DataFrame) -> DataFrame:
     joined = audits.withColumn("conversation", group_key(F.col("id"))).join(turn_digests(repaired), "conversation", "left")
     return joined.select(F.col("id").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
                          F.coalesce("repaired_sha256", nothing).alias("repaired_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model of four fifths of them; the others are ``held_out``."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    docs = table(spark, tables_dir, "documents")
+    scored = score_texts(docs, training=~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
