@@ -33,8 +33,8 @@ from timelake.workspace import scratch
 COUNTED, WEIGHED, SCORED = 0, 1, 2
 
 #: Tokens in a block, unless one text has more, and distinct words and pairs that one task adds up.
-BLOCK_TOKENS = 2_000_000
-RANGE_ITEMS = 4_000_000
+BLOCK_TOKENS = 1_000_000
+RANGE_ITEMS = 2_000_000
 
 BUCKETS = 64
 ROUNDS = 40
