@@ -7,7 +7,6 @@ from timelake.functions.columns import (
     join_or_empty,
     join_or_null,
     lenient_int,
-    null_if_missing,
     pluck,
     size_or_null,
     struct_fields,
@@ -24,7 +23,6 @@ __all__ = [
     "join_or_null",
     "leading_date",
     "lenient_int",
-    "null_if_missing",
     "pluck",
     "size_or_null",
     "struct_fields",

@@ -44,11 +44,6 @@ def pluck(array: Column | str, *path: str) -> Column:
     return result
 
 
-def null_if_missing(guard: Column | str, value: Column) -> Column:
-    """``value`` where ``guard`` is not NULL, otherwise NULL."""
-    return F.when(_as_column(guard).isNotNull(), value)
-
-
 def join_or_empty(array: Column | str, sep: str = JOIN_SEPARATOR) -> Column:
     """Join an array's values as text, skipping NULL entries.
 
@@ -75,15 +70,15 @@ def first_token(array: Column | str, delimiter: str, sep: str = JOIN_SEPARATOR)
     return F.substring_index(join_or_null(array, sep), delimiter, 1)
 
 
-def lenient_int(text: Column | str) -> Column:
+def lenient_int(text: Column | str, as_type: str = "int") -> Column:
     """Integer part of a number written as text, or NULL.
 
     Accepts surrounding white space, a sign and a fraction (``' 11 '``, ``'+10'``,
-    ``'10.5'`` -> 11, 10, 10); anything else, and values outside ``int``, give NULL.
+    ``'10.5'`` -> 11, 10, 10); anything else, and values outside ``as_type``, give NULL.
     The caller's ANSI setting does not matter: nothing here can raise.
     """
     digits = F.regexp_extract(_as_column(text), LENIENT_INT_PATTERN, 1)
-    return digits.try_cast("int")
+    return digits.try_cast(as_type)
 
 
 def first_int(array: Column | str, sep: str = JOIN_SEPARATOR) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timelake.jobs.reports import active_tenants, export_period_reports, tenant_slug
 from timelake.plans.flatten import flatten_records
-from timelake.plans.ingest import FILE_COLUMN, ingest, ingest_with_quarantine, relative_path, with_source_file
+from timelake.plans.ingest import FILE_COLUMN, ingest, ingest_with_quarantine, relative_path
 from timelake.plans.report import as_event_rows, monthly_report
 from timelake.sources import read_events, schema_table, union_schema, write_report
 from timelake.workspace import scratch
@@ -22,7 +22,7 @@ def tree_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Types are inferred over all files and completed with the landing layout.
     """
-    rows = with_source_file(read_events(spark, root))
+    rows = read_events(spark, root, with_file=True)
     return rows.withColumn(FILE_COLUMN, relative_path(FILE_COLUMN, root))
 
 

@@ -7,9 +7,9 @@ from timelake.sources.json_tree import (
     infer_schema,
     landing_schema,
     read_events,
+    read_files,
     schema_paths,
     schema_table,
-    tree_reader,
     union_schema,
 )
 from timelake.sources.tables import TableExistsError, append_table, create_table, register_table, write_table
@@ -23,11 +23,11 @@ __all__ = [
     "infer_schema",
     "landing_schema",
     "read_events",
+    "read_files",
     "register_table",
     "report_folder",
     "schema_paths",
     "schema_table",
-    "tree_reader",
     "union_schema",
     "write_csv",
     "write_period_reports",
