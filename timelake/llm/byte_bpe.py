@@ -14,12 +14,14 @@ import base64
 import codecs
 import struct
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timelake.llm.text_parts import LATIN_PIECES, NOT_LATIN, Remembered, parts_at_spaces
 
@@ -240,6 +242,30 @@ def byte_bpe(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
     return encode, decode
 
 
+ROUND_TRIP = T.StructType([
+    T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
+
+
+def round_trip(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
+    """A column function that encodes a text, decodes its ids again, and returns their number and both digests.
+
+    Both directions share one worker and one table of tokens, and neither ids nor texts
+    leave it.  Digests are SHA-256 in lower-case hex, of the packed ids (see ``byte_bpe``) and of the decoded UTF-8.
+    """
+    with open(rank_file, "rb") as handle:
+        shared = spark.sparkContext.broadcast(handle.read())
+
+    @F.pandas_udf(ROUND_TRIP)
+    def trip(texts: pd.Series) -> pd.DataFrame:
+        codec, rows = _codec(shared.value, pattern), []
+        for text in texts:
+            ids = codec.encode(text)
+            rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=ROUND_TRIP.names)
+
+    return trip
+
+
 def text_digest(value: Column) -> Column:
     """SHA-256 of a string or binary column in lower-case hex."""
     return F.sha2(value.cast("binary"), 256)

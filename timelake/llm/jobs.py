@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timelake.llm.byte_bpe import byte_bpe, text_digest
+from timelake.llm.byte_bpe import round_trip, text_digest
 from timelake.llm.embedding_join import near_vectors
 from timelake.llm.importance_resampling import resample
 from timelake.llm.interpolated_model import score_texts
@@ -52,12 +52,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to ids and decoded again: token count, and digests of the ids and the decoded text."""
-    encode, decode = byte_bpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    encode = encode.asNondeterministic()  # else Spark encodes once for the ids and again for the decoder
-    encoded = table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), text_digest(F.col("ids")).alias("ids_sha256"),
-        text_digest(decode("ids")).alias("decoded_sha256"))
+    trip = round_trip(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return table(spark, tables_dir, "documents").select("doc_id", trip("text").alias("trip")).select("doc_id", "trip.*")
 
 
 def text_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
