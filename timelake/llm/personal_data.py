@@ -78,6 +78,10 @@ FEATURES = {
 MATCHES = "array<struct<start:bigint,end:bigint,value:string,before:string>>"
 
 
+#: Matches whose places are worked out together (see ``matches``).
+SPANS_IN_BLOCK = 128
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -96,10 +100,26 @@ def matches(text: Column, pattern: str, context: int = 0) -> Column:
                          before.alias("before"))
         return F.struct(end.cast("bigint").alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["found"], lambda span: F.struct(
+            (span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value"), span["before"].alias("before")))
+
+    def placed(pairs: Column) -> Column:
+        nothing = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / SPANS_IN_BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.aggregate(F.slice(pairs, i * SPANS_IN_BLOCK + 1, SPANS_IN_BLOCK), nothing, add))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda so_far, block: F.concat(
+            so_far, F.array(F.element_at(so_far, -1) + block["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), moved))
+
     pairs = F.zip_with(values, F.slice(between, 1, F.size(values)),
                        lambda value, part: F.struct(value.alias("value"), part.alias("between")))
-    found = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found")), add)["found"]
-    return F.when(F.size(values) > 0, found).otherwise(empty)
+    # Each match is placed after those of its block, then each block after the earlier ones: adding to one
+    # list of all matches would copy it every time.  The lists of one element hold each step's result for the next.
+    blocks = F.transform(F.array(pairs), placed)
+    return F.when(F.size(values) > 0, F.get(F.transform(blocks, joined), 0)).otherwise(empty)
 
 
 HOLDS = {
