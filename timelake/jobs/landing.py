@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timelake.jobs.reports import active_tenants, export_period_reports, tenant_slug
 from timelake.plans.flatten import flatten_records
-from timelake.plans.ingest import FILE_COLUMN, ingest, ingest_with_quarantine, relative_path
+from timelake.plans.ingest import FILE_COLUMN, backfill_missed, ingest, ingest_with_quarantine, relative_path
 from timelake.plans.report import as_event_rows, monthly_report
-from timelake.sources import read_events, schema_table, union_schema, write_report
+from timelake.sources import drop_repeated_rows, read_events, schema_table, union_schema, write_report
 from timelake.workspace import scratch
 
 
@@ -70,3 +70,15 @@ def ingest_tree(spark: SparkSession, root: str, table: str, location: str) -> Da
 def flatten_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every document of the tree in the raw layout, reading with a completed schema."""
     return flatten_records(read_events(spark, root))
+
+
+def ingest_with_backfill(spark: SparkSession, root: str, table: str, location: str) -> DataFrame:
+    """A full ingest of the tree into ``table``, then a backfill of the documents it loses; returns the recovered rows."""
+    ingest(spark, root, table, location)
+    return backfill_missed(spark, root, table)
+
+
+def cleaned_table(spark: SparkSession, table: str) -> DataFrame:
+    """``table`` after all but one copy of every row are gone from it."""
+    drop_repeated_rows(spark, table, scratch(spark, "raw-table"))
+    return spark.table(table)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from timelake.functions import utc_day
 from timelake.jobs.reports import active_tenants, csv_folder_counts, export_period_reports, report_folders
 from timelake.jobs.timeline import read_table, report_size_estimate, timeline_events
-from timelake.plans import diagnoses, history
-from timelake.sources.json_tree import documents_of, stands_alone
+from timelake.plans import diagnoses, file_history, history
+from timelake.sources.json_tree import documents_of, is_hidden, stands_alone
 from timelake.workspace import scratch
 
 
@@ -69,7 +69,7 @@ def report_folder_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_condition(path: Column, body: Column) -> Column:
     """What is wrong with a landed file, as far as an ingest is concerned: the first of hidden, empty, corrupt and json_lines that fits."""
-    return (F.when(path.rlike("(^|/)[_.]"), "hidden").when(~body.rlike(r"\S"), "empty")
+    return (F.when(is_hidden(path), "hidden").when(~body.rlike(r"\S"), "empty")
             .when(documents_of(body).isNull(), "corrupt").when(~stands_alone(body), "json_lines"))
 
 
@@ -80,3 +80,19 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                          file_condition(F.col("path"), F.col("body")).alias("condition"))
     return files.groupBy("folder", "day").agg(F.count("*").alias("files"), *[
         F.count_if(F.col("condition") == name).alias(f"{name}_files") for name in ("hidden", "empty", "corrupt", "json_lines")])
+
+
+def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed file version: which run ingested it, and how many rows it gave.
+
+    The entries are kept as a table with one partition per run, as each completed run would extend it.
+    """
+    entries = file_history.ingest_ledger(read_table(spark, tables_dir, "timeline_files"), read_table(spark, tables_dir, "ingest_runs"))
+    path = scratch(spark, "ledger")
+    entries.write.partitionBy("run_id").parquet(path)
+    return spark.read.schema(entries.schema).parquet(path).select(*entries.columns)
+
+
+def field_kind_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format drift: which kinds of JSON value each field of the landed documents has held, how often and when."""
+    return file_history.field_kind_history(read_table(spark, tables_dir, "timeline_files"))

@@ -12,7 +12,14 @@ from timelake.sources.json_tree import (
     schema_table,
     union_schema,
 )
-from timelake.sources.tables import TableExistsError, append_table, create_table, register_table, write_table
+from timelake.sources.tables import (
+    TableExistsError,
+    append_table,
+    create_table,
+    drop_repeated_rows,
+    register_table,
+    write_table,
+)
 
 __all__ = [
     "TableExistsError",
@@ -20,6 +27,7 @@ __all__ = [
     "complete_schema",
     "create_table",
     "document_shape",
+    "drop_repeated_rows",
     "infer_schema",
     "landing_schema",
     "read_events",
