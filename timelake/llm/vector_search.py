@@ -21,6 +21,8 @@ from timelake.workspace import scratch
 BINS = 1024
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 2048
+#: Candidate blocks that meet a block of queries in one task at most; each strip of them gets a copy of the queries.
+STRIP = 4
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -115,13 +117,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
         width *= BINS
     queries = rows.filter("is_query").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = queries.withColumns({"low": F.lit(float(-bound)), "need": F.lit(k)})
-    candidates, _ = in_blocks(rows, "candidate", CANDIDATE_BLOCK, ["id", "vector"])
+    candidates, candidate_blocks = in_blocks(rows, "candidate", CANDIDATE_BLOCK, ["id", "vector"])
+    candidates = candidates.withColumn("strip", F.floor(F.col("candidate") / STRIP).cast("int"))
 
     def against_all(queries: DataFrame) -> DataFrame:
         """Each block of queries beside each block of candidates."""
         blocks, number = in_blocks(queries, "query", QUERY_BLOCK, ["id", "vector", "low", "need"])
         spread = candidates.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
-        return spread.join(blocks, "query").select("query_rows", "candidate_rows")
+        copies = blocks.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit((candidate_blocks - 1) // STRIP))))
+        return spread.join(copies, ["query", "strip"]).select("query_rows", "candidate_rows")
 
     while True:
         counts = against_all(queries).mapInArrow(count_scores(width, k), "id long, bin long, n long")
