@@ -9,11 +9,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from timelake.llm import repeated_passages
+from timelake.llm import repeated_passages, vector_search
+from timelake.llm import simhash as fingerprints
 from timelake.llm.components import connected_components
 from timelake.llm.embedding_join import near_vectors
 from timelake.llm.fm_index import WordIndex
-from timelake.llm.simhash import GrayIndex, near_duplicates, simhash
+from timelake.llm.simhash import GrayIndex, close_links, near_duplicates, simhash
 from timelake.llm.vector_search import top_k
 
 RANDOM = random.Random(7)
@@ -89,6 +90,16 @@ def test_gray_index_finds_all_close_pairs():
                      if int(codes[i] ^ codes[j]).bit_count() <= 3}
 
 
+def test_crowded_places_are_divided_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "GATHERED", 40)
+    base = RANDOM.getrandbits(63)
+    codes = sorted({base ^ RANDOM.getrandbits(14) << 20 for _ in range(600)} | {RANDOM.getrandbits(63) for _ in range(50)})
+    links = close_links(spark.createDataFrame([(code, node) for node, code in enumerate(codes)], "code long, node long"), 2)
+    expected = [(a, b) for a in range(len(codes)) for b in range(a) if (codes[a] ^ codes[b]).bit_count() <= 2]
+    found = [tuple(r) for r in links.collect()]
+    assert groups_of(range(len(codes)), found) == groups_of(range(len(codes)), expected)
+
+
 def test_near_duplicate_groups(spark):
     texts = [None, "", "one two", "One  two", *(" ".join(RANDOM.choices(["a", "b", "c", "D"], k=150)) for _ in range(12))]
     texts += [f"{text} e" for text in texts[4:]]
@@ -142,3 +153,16 @@ def test_top_k(spark):
     assert {tuple(r) for r in found} == expected
     assert top_k(vectors.limit(0), F.lit(True)).count() == 0
     assert [(r.query_id, r.id) for r in top_k(vectors.filter("vec_id < 2"), F.lit(True)).collect()] == [(0, 1), (1, 0)]
+
+
+def test_top_k_is_the_same_over_many_blocks(spark, monkeypatch):
+    vectors = spark.createDataFrame(made_vectors(), VECTORS)
+    expected = {tuple(r) for r in top_k(vectors, F.col("vec_id") % 3 == 0).collect()}
+    for name, size in (("QUERY_BLOCK", 10), ("CANDIDATE_BLOCK", 10), ("STRIP", 3)):
+        monkeypatch.setattr(vector_search, name, size)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {tuple(r) for r in top_k(vectors, F.col("vec_id") % 3 == 0).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)

@@ -2,7 +2,8 @@
 
 Equal fingerprints are joined first.  Two different ones with at most d differing
 bits agree in at least two of d + 2 blocks of bits, so each is sent once per pair
-of blocks to where its bits in that pair are filed.  There, fingerprints are
+of blocks to where its bits in that pair are filed.  A crowded place is divided by further
+bits until none is left.  There, fingerprints are
 sorted by their rank in the Gray code, which puts those with few differing bits
 close together.  Neighbours form nodes that hold the bits all members share.
 Comparing two nodes by these bits rules out whole groups at once.
@@ -10,13 +11,14 @@ Comparing two nodes by these bits rules out whole groups at once.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timelake.llm.components import connected_components, join_labels
@@ -122,20 +124,52 @@ def link_groups(max_bits: int):
     return run
 
 
+def bits_to_mask(bits: list[int]) -> int:
+    """The signed 64-bit integer with these bits set."""
+    mask = sum(1 << bit for bit in bits)
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def parts_of(bits: list[int], parts: int) -> list[list[int]]:
+    """``bits`` cut into ``parts`` runs of about equal length."""
+    edges = [len(bits) * i // parts for i in range(parts + 1)]
+    return [bits[start:end] for start, end in zip(edges, edges[1:])]
+
+
+def filed_by(codes: DataFrame, masks: Column) -> DataFrame:
+    """Each code once per mask in the array ``masks``, under the hash ``filed`` of the mask and its bits there."""
+    routed = codes.select("code", "node", F.explode(masks).alias("mask"))
+    return routed.withColumn("filed", F.xxhash64("mask", F.col("code").bitwiseAND(F.col("mask"))))
+
+
 def close_links(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between nodes whose codes differ in ``max_bits`` bits at most, enough to join all of them.
 
-    ``codes`` has one row per distinct ``code`` with its ``node``.
+    ``codes`` has one row per distinct ``code`` with its ``node``.  Where more than ``GATHERED`` codes are filed
+    together, the bits that they may still differ in are cut into ``max_bits + 1`` parts.  Close codes agree in
+    one of these, so filing the codes again by each part loses no link.  As codes are distinct, few bits left mean few codes.
     """
-    blocks = max_bits + 2
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    filed = []
-    for table, (one, other) in enumerate(combinations(masks, 2)):
-        mask = one | other
-        bits = F.col("code").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
-        filed.append(F.xxhash64(F.lit(table), bits))
-    routed = codes.select(F.explode(F.array(*filed)).alias("filed"), "code", "node")
+    spark = codes.sparkSession
+    fixed = [one + other for one, other in combinations(parts_of(list(range(64)), max_bits + 2), 2)]
+    routed = filed_by(codes, F.array(*[F.lit(bits_to_mask(bits)) for bits in fixed]))
+    settled = []
+    while True:
+        path = scratch(spark, "crowded")
+        routed.groupBy("filed").agg(F.count("*").alias("n")).filter(F.col("n") > GATHERED).select("filed").write.parquet(path)
+        crowded = spark.read.schema("filed long").parquet(path)
+        # Codes that can differ in no more than max_bits bits are all close to each other.
+        if crowded.isEmpty() or min(64 - len(bits) for bits in fixed) <= max_bits:
+            settled.append(routed)
+            break
+        settled.append(routed.join(crowded, "filed", "left_anti").select(routed.columns))
+        finer = {bits_to_mask(bits): [bits + part for part in parts_of([b for b in range(64) if b not in bits], max_bits + 1)]
+                 for bits in fixed}
+        choices = F.create_map(*[F.lit(x) if isinstance(x, int) else F.array(*[F.lit(bits_to_mask(bits)) for bits in x])
+                                 for item in finer.items() for x in item])
+        again = routed.join(crowded, "filed", "left_semi").withColumnRenamed("mask", "wider")
+        routed = filed_by(again, choices[F.col("wider")]).distinct()
+        fixed = [bits for every in finer.values() for bits in every]
+    routed = reduce(DataFrame.union, [rows.select("filed", "code", "node") for rows in settled])
     return routed.repartition("filed").sortWithinPartitions("filed").mapInArrow(link_groups(max_bits), "a long, b long")
 
 
@@ -159,7 +193,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 fingerprint(docs[text_column].cast("binary")).alias("fingerprint")).write.parquet(stored)
     marked = spark.read.schema("id long, fingerprint long").parquet(stored)
 
-    codes = marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("id").alias("node"))
+    path = scratch(spark, "codes")
+    marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("id").alias("node")).write.parquet(path)
+    codes = spark.read.schema("code long, node long").parquet(path)
     groups = connected_components(close_links(codes.filter("node IS NOT NULL"), max_bits))
     named = codes.join(groups, "node", "left").select(
         F.col("code").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
