@@ -81,7 +81,7 @@ def rows_of(records) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in records), key=repr)
 
 
-def duck_rows(sql: str, tables_dir: str, tables=("timeline_events", "tenants")) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, tables_dir: str, tables=("timeline_events", "tenants", "ingest_runs")) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
