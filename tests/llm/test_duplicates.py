@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from timelake.llm import repeated_passages, vector_search
+from timelake.llm import embedding_join, repeated_passages, vector_search
 from timelake.llm import simhash as fingerprints
 from timelake.llm.components import connected_components
 from timelake.llm.embedding_join import near_vectors
@@ -131,7 +132,9 @@ def made_vectors() -> list[tuple]:
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("block", [512, 4])
+def test_near_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_join, "BLOCK", block)
     rows = made_vectors()
     found = {r.id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
     usable = [(i, np.array(v) / np.linalg.norm(v), label) for i, v, label in rows if i < 300]

@@ -21,6 +21,8 @@ from timelake.workspace import scratch
 
 #: Principal dimensions that the grid has.
 LEADING = 6
+#: How many of them have their cells in the key that blocks are joined on.
+JOINED = 3
 BLOCK = 512
 #: Intervals up to this length are compared in full.
 LEAF = 64
@@ -56,7 +58,7 @@ def grid_cells(axes: np.ndarray, epsilon: float):
     return run
 
 
-def make_blocks(axes: np.ndarray):
+def make_blocks(axes: np.ndarray, size: int):
     """Arrow batches sorted by label and cells to blocks of neighbours with the box around them."""
     def block(rows: list[tuple]) -> tuple:
         rows = sorted(rows, key=lambda row: row[4])
@@ -70,7 +72,7 @@ def make_blocks(axes: np.ndarray):
         for batch in batches:
             made = []
             for row in zip(*(batch.column(n).to_pylist() for n in ("label", "vector", "node", "copies", "cells"))):
-                if held and (len(held) == BLOCK or held[-1][0] != row[0]):
+                if held and (len(held) == size or held[-1][0] != row[0]):
                     made.append(block(held))
                     held = []
                 held.append(row)
@@ -169,24 +171,31 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, id_column: str =
 
     cells = classes.mapInArrow(grid_cells(axes, epsilon), "label string, vector array<double>, node long, copies long, cells array<int>")
     blocks = cells.repartitionByRange("label", "cells", "node").sortWithinPartitions("label", "cells", "node").mapInArrow(
-        make_blocks(axes), "label string, block long, nodes binary, copies binary, units binary, "
-                           "low array<double>, high array<double>")
+        make_blocks(axes, BLOCK), "label string, block long, nodes binary, copies binary, units binary, "
+                                  "low array<double>, high array<double>")
     stored = scratch(spark, "blocks")
     blocks.write.parquet(stored)
     blocks = spark.read.schema(blocks.schema).parquet(stored)
 
-    def column(name: str, reach: float):
-        """The cells of the first dimension that a block covers, or comes within ``reach`` of."""
-        first = F.floor((F.col("low")[0] - reach) / epsilon)
-        return blocks.select("label", F.col("block").alias(name), F.col("low").alias(f"{name}_low"),
-                             F.col("high").alias(f"{name}_high"),
-                             F.explode(F.sequence(first, F.floor((F.col("high")[0] + reach) / epsilon))).alias("column"))
+    keys = [f"cell{d}" for d in range(min(JOINED, axes.shape[1]))]
+
+    def placed(name: str, reach: float) -> DataFrame:
+        """Each block in every cell that it covers, or comes within ``reach`` of, in the leading dimensions."""
+        first, last = ([F.floor((F.col(side)[d] + margin) / epsilon) for d in range(len(keys))]
+                       for side, margin in (("low", -reach), ("high", reach)))
+        rows = blocks.select("label", F.col("block").alias(name), F.col("low").alias(f"{name}_low"), F.col("high").alias(f"{name}_high"),
+                             F.array(*first).alias(f"{name}_first"), F.array(*last).alias("last"))
+        for d, key in enumerate(keys):
+            rows = rows.withColumn(key, F.explode(F.sequence(F.col(f"{name}_first")[d], F.col("last")[d])))
+        return rows.drop("last")
 
     gaps = F.zip_with(F.zip_with("left_low", "right_high", lambda a, b: a - b),
                       F.zip_with("right_low", "left_high", lambda a, b: a - b), lambda a, b: F.greatest(a, b, F.lit(0.0)))
     apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    pairs = column("left", epsilon).join(column("right", 0.0), ["label", "column"]).filter("left <= right")
-    pairs = pairs.filter(apart <= epsilon * epsilon).select("left", "right").distinct()
+    pairs = placed("left", epsilon).join(placed("right", 0.0), ["label", *keys]).filter("left <= right")
+    for d, key in enumerate(keys):  # two blocks may share many cells; the first of them counts
+        pairs = pairs.filter(F.col(key) == F.greatest(F.col("left_first")[d], F.col("right_first")[d]))
+    pairs = pairs.filter(apart <= epsilon * epsilon).select("left", "right")
     held = F.struct("block", "nodes", "copies", "units")
     sides = [blocks.select(F.col("block").alias(name), held.alias(f"{name}_block")) for name in ("left", "right")]
     tiles = pairs.join(sides[0], "left").join(sides[1], "right").select(
