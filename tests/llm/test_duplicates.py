@@ -169,3 +169,11 @@ def test_top_k_is_the_same_over_many_blocks(spark, monkeypatch):
         assert {tuple(r) for r in top_k(vectors, F.col("vec_id") % 3 == 0).collect()} == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_top_k_broadcasts_no_copies_of_blocks(spark):
+    vectors = spark.createDataFrame([(i, [i / 40, 1 - i / 40]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = top_k(vectors, F.col("vec_id") % 10 == 0)
+    assert found.count() == 20
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

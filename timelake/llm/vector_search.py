@@ -121,11 +121,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
     candidates = candidates.withColumn("strip", F.floor(F.col("candidate") / STRIP).cast("int"))
 
     def against_all(queries: DataFrame) -> DataFrame:
-        """Each block of queries beside each block of candidates."""
+        """Each block of queries beside each block of candidates.
+
+        Always a merge join: Spark judges the copies by the size of what they are copied from, and would broadcast them all.
+        """
         blocks, number = in_blocks(queries, "query", QUERY_BLOCK, ["id", "vector", "low", "need"])
         spread = candidates.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
         copies = blocks.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit((candidate_blocks - 1) // STRIP))))
-        return spread.join(copies, ["query", "strip"]).select("query_rows", "candidate_rows")
+        return spread.join(copies.hint("merge"), ["query", "strip"]).select("query_rows", "candidate_rows")
 
     while True:
         counts = against_all(queries).mapInArrow(count_scores(width, k), "id long, bin long, n long")
