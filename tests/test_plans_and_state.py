@@ -140,6 +140,8 @@ def test_backlog_merge_appends_what_merges_one_by_one_append(spark):
     columns = [*RAW_EVENT_COLUMNS, BATCH_COLUMN]
     assert at_once.count() > 4
     assert rows_of(at_once.select(*columns).collect()) == rows_of(one_by_one.select(*columns).collect())
+    # Rows with a key are shuffled once, by the key alone.
+    assert plan(at_once).count("hashpartitioning(eventId") == 1
 
 
 def test_changelog_merge_ignores_late_older_versions(spark):
