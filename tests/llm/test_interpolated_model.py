@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -102,3 +103,15 @@ def test_no_texts_and_no_training_texts(spark):
     assert score_texts(docs.limit(0), F.lit(True)).collect() == []
     (row,) = score_texts(docs, F.lit(False)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0.0)
+
+
+def test_closing_a_block_takes_little_memory():
+    block = interpolated_model.OpenBlock(interpolated_model.COUNTED)
+    for i in range(100):
+        block.add(str(i), " ".join(f"w{RANDOM.randrange(50_000)}" for _ in range(2_000)))
+    tracemalloc.start()
+    row = block.row(0).iloc[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 80 * row.n_tokens
+    assert row.n_items == len(interpolated_model.Block.packed(row).items()[0])

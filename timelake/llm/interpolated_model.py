@@ -80,13 +80,26 @@ class Block:
     def packed(cls, row) -> Block:
         return cls(np.frombuffer(row.sizes, np.int64), np.frombuffer(row.tokens, np.int32), np.frombuffer(row.words, np.uint64))
 
-    def items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted hashes of all distinct words and pairs, their counts, and the place of each token's word and pair there."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each token's word, and that of its pair with the word before."""
         words = self.words[self.tokens]
         before = np.empty_like(words)
         before[1:] = words[:-1]
         before[self.starts] = END
-        items, places, counts = np.unique(np.concatenate([words, pair_hashes(before, words)]), return_inverse=True, return_counts=True)
+        return words, pair_hashes(before, words)
+
+    def n_items(self) -> int:
+        """The number of distinct words and pairs, counted in place: much less memory than ``items`` takes."""
+        total = 0
+        for hashes in self.hashes():
+            hashes.sort()
+            total += 1 + int(np.count_nonzero(hashes[1:] != hashes[:-1]))
+        return total
+
+    def items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted hashes of all distinct words and pairs, their counts, and the place of each token's word and pair there."""
+        words, pairs = self.hashes()
+        items, places, counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
         return items, counts, places[:len(words)], places[len(words):]
 
     def contexts(self, word_at: np.ndarray, counts: np.ndarray, ends: int) -> np.ndarray:
@@ -116,10 +129,13 @@ class OpenBlock:
         self.n_tokens += len(words)
 
     def row(self, number: int) -> pd.DataFrame:
+        """The closed block as a row.  It takes no more texts: its words and token lists are freed on the way."""
         words = np.fromiter(map(hashed_word, self.places), np.uint64, len(self.places))
-        block = Block(np.array(self.sizes, np.int64), np.concatenate(self.tokens), words)
-        row = (number, self.part, self.ids, block.sizes.tobytes(), block.tokens.tobytes(), words.tobytes(), self.n_tokens,
-               len(block.items()[0]))
+        self.places.clear()
+        tokens = np.concatenate(self.tokens)
+        self.tokens.clear()
+        block = Block(np.array(self.sizes, np.int64), tokens, words)
+        row = (number, self.part, self.ids, block.sizes.tobytes(), tokens.tobytes(), words.tobytes(), self.n_tokens, block.n_items())
         return pd.DataFrame([row], columns=["block", "part", "ids", "sizes", "tokens", "words", "n_tokens", "n_items"])
 
 
