@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 import uuid
+from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +15,11 @@ from tests.conftest import rows_of
 from tests.events import base_event, frame
 from timelake.jobs import timeline
 from timelake.plans.flatten import flatten_records
-from timelake.plans.merge import current_rows, merge_newest, newest_per_key
+from timelake.plans.merge import current_rows, merge_newest, newest_per_key, preference_key
 from timelake.plans.report import monthly_report
 from timelake.schema import EVENT_SCHEMA, RAW_EVENT_COLUMNS
 from timelake.streaming import flatten_feed, keep_latest_versions, latest_versions_table
+from timelake.streaming.feeds import STATE_STORE
 
 
 def plan(df) -> str:
@@ -73,6 +75,33 @@ def test_aggregate_and_window_agree(spark, picks):
     assert by_window == by_aggregate
 
 
+def test_preference_orders_every_type_like_the_window(spark):
+    rng = random.Random(11)
+    choices = [[None, "a", "a\x00", "é", ""], [None, -(2 ** 63), -1, 0, 1, 2 ** 63 - 1], [None, -5, 7], [None, -1.5, 2.0],
+               [None, datetime(1960, 1, 1), datetime(2024, 1, 1)], [None, True, False]]
+    rows = [(f"e{i % 60}", "2024", *map(rng.choice, choices)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, version string, a string, b long, c int, d double, e timestamp, f boolean")
+    for columns in (df.columns, ["id", "version", *reversed(df.columns[2:])]):
+        expected = rows_of(merge_newest(None, df, "id", "version", columns, ["e"]).collect())
+        assert rows_of(newest_per_key(df, "id", "version", columns, ["e"]).collect()) == expected
+
+
+def test_preference_is_compared_by_few_fields(spark, small_dir):
+    flat = timeline.flattened_events(spark, small_dir)
+    key = flat.select(preference_key(flat.schema, "updatedAt", RAW_EVENT_COLUMNS, ["receivedAt"]).alias("key")).schema["key"]
+    assert key.dataType.simpleString() == "struct<k0:array<string>>"
+
+
+def test_state_is_kept_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="timelake-state-")
+    frame(spark, [base_event(eventId="e1")]).write.parquet(f"{base}/feed")
+    before = spark.conf.get(STATE_STORE)
+    keep_latest_versions(spark, f"{base}/feed", f"{base}/latest", f"{base}/checkpoint")
+    with open(f"{base}/checkpoint/offsets/0") as offsets:
+        assert "RocksDB" in offsets.read()
+    assert spark.conf.get(STATE_STORE) == before
+
+
 def test_merging_in_batches_equals_merging_at_once(spark):
     rng = random.Random(7)
     docs = [base_event(eventId=f"e{rng.randrange(5)}", updatedAt=f"2024-03-{rng.randrange(1, 9):02d}",
