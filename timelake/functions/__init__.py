@@ -1,6 +1,7 @@
 """Column functions: struct and array access, lenient text joins and casts, dates."""
 
 from timelake.functions.columns import (
+    built_once,
     first_element,
     first_int,
     first_token,
@@ -16,6 +17,7 @@ from timelake.functions.columns import (
 from timelake.functions.dates import leading_date, utc_day, with_period
 
 __all__ = [
+    "built_once",
     "first_element",
     "first_int",
     "first_token",
