@@ -7,6 +7,7 @@ import random
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from timelake.llm import interpolated_model
@@ -115,3 +116,25 @@ def test_closing_a_block_takes_little_memory():
     tracemalloc.stop()
     assert peak < 80 * row.n_tokens
     assert row.n_items == len(interpolated_model.Block.packed(row).items()[0])
+
+
+def peak_memory(work, *args):
+    tracemalloc.start()
+    result = work(*args)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return result, peak
+
+
+def test_counting_a_block_takes_little_memory():
+    numbers = np.random.default_rng(5)
+    hashes = numbers.integers(0, 60_000, 200_000).astype(np.uint64)
+    found, peak = peak_memory(interpolated_model.ranked, hashes)
+    expected = np.unique(hashes, return_inverse=True, return_counts=True)
+    assert all((a == b).all() for a, b in zip(found, [expected[0], expected[2], expected[1]]))
+    assert peak < 32 * len(hashes)
+
+    columns = {"bucket": numbers.integers(0, 9, 200_000), "pair": numbers.integers(0, 90, 200_000) / 7, "word": numbers.integers(0, 9, 200_000) * 1.0}
+    rows, peak = peak_memory(interpolated_model.grouped, columns)
+    assert peak < 40 * 200_000
+    assert {tuple(r[:3]): r[3] for r in rows.itertuples(index=False)} == Counter(zip(*[c.tolist() for c in columns.values()]))

@@ -69,6 +69,31 @@ def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1)
 
 
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``np.unique`` gives with counts and with the place of each hash, in about half its memory; the places are 32 bits wide."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=first[1:])
+    items, counts = hashes[first], np.diff(np.flatnonzero(first), append=len(hashes))
+    del hashes
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return items, counts, places
+
+
+def grouped(columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """The distinct rows of ``columns`` and how often each occurs (``n``); pandas takes twice the memory for it."""
+    order = np.lexsort(list(columns.values()))
+    first = np.zeros(len(order), bool)
+    first[:1] = True
+    for column in columns.values():
+        column = column[order]
+        first[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(first)
+    return pd.DataFrame({name: column[order[starts]] for name, column in columns.items()} | {"n": np.diff(starts, append=len(order))})
+
+
 class Block:
     """Texts as numbers: each token's place among the distinct words, whose hashes are in ``words``."""
 
@@ -98,9 +123,8 @@ class Block:
 
     def items(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The sorted hashes of all distinct words and pairs, their counts, and the place of each token's word and pair there."""
-        words, pairs = self.hashes()
-        items, places, counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
-        return items, counts, places[:len(words)], places[len(words):]
+        items, counts, places = ranked(np.concatenate(self.hashes()))
+        return items, counts, places[:len(self.tokens)], places[len(self.tokens):]
 
     def contexts(self, word_at: np.ndarray, counts: np.ndarray, ends: int) -> np.ndarray:
         """For each token, how often the word before it was counted; at the start of a text, the number of texts."""
@@ -224,8 +248,7 @@ def learn_weights(blocks: DataFrame, totals: DataFrame, texts: int, tokens: int,
         block = Block.packed(row)
         *_, word_at, pair_at = block.items()
         context = block.contexts(word_at, counted, texts)
-        found = pd.DataFrame({"bucket": bucket(context), "pair": share(counted[pair_at], context), "word": counted[word_at]})
-        return found.value_counts().rename("n").reset_index()
+        return grouped({"bucket": bucket(context), "pair": share(counted[pair_at], context), "word": counted[word_at]})
 
     pairs = with_totals(blocks.filter(F.col("part") == WEIGHED), totals.filter(F.col("part") == WEIGHED), estimates,
                         "bucket int, pair double, word double, n long")
