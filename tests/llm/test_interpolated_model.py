@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from timelake.llm import interpolated_model
@@ -138,3 +139,11 @@ def test_counting_a_block_takes_little_memory():
     rows, peak = peak_memory(interpolated_model.grouped, columns)
     assert peak < 40 * 200_000
     assert {tuple(r[:3]): r[3] for r in rows.itertuples(index=False)} == Counter(zip(*[c.tolist() for c in columns.values()]))
+
+
+def test_totals_are_packed_and_read_without_copies():
+    numbers = np.arange(10, dtype=np.uint64)
+    packed = interpolated_model.packed_numbers(numbers, np.array([3, 3, 10]))
+    rows = interpolated_model.numbers_in(pa.chunked_array([packed]), np.uint64)
+    assert [row.tolist() for row in rows] == [[0, 1, 2], [], [3, 4, 5, 6, 7, 8, 9]]
+    assert all(np.shares_memory(row, numbers) for row in rows if len(row))

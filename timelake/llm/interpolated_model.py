@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,9 @@ BUCKETS = 64
 ROUNDS = 40
 SETTLED = 1e-4
 
+#: Rows that a task hands back to Spark at once.
+BATCH_ROWS = 50_000
+
 BLOCKS = "block long, part int, ids array<string>, sizes binary, tokens binary, words binary, n_tokens long, n_items long"
 TOTALS = "block long, part int, first long, counted binary, weighed binary, words_counted long, words_known long"
 
@@ -91,7 +96,28 @@ def grouped(columns: dict[str, np.ndarray]) -> pd.DataFrame:
         column = column[order]
         first[1:] |= column[1:] != column[:-1]
     starts = np.flatnonzero(first)
-    return pd.DataFrame({name: column[order[starts]] for name, column in columns.items()} | {"n": np.diff(starts, append=len(order))})
+    return pd.DataFrame({name: column[order[starts]] for name, column in columns.items()} | {"n": np.diff(starts, append=len(order))}, copy=False)
+
+
+def rows_in(column: pa.ChunkedArray) -> list[pa.Buffer]:
+    """The rows of a binary column without NULLs, without a copy."""
+    rows = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        edges = np.frombuffer(offsets, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1].tolist()
+        rows += [data.slice(start, end - start) for start, end in zip(edges, edges[1:])]
+    return rows
+
+
+def numbers_in(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The packed numbers of each row of a binary column, without a copy."""
+    return [np.frombuffer(row, kind) for row in rows_in(column)]
+
+
+def packed_numbers(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column whose rows hold the ``numbers`` up to each of ``ends``, without a copy."""
+    offsets = pa.array(np.concatenate([[0], ends * numbers.itemsize]), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets.buffers()[1], pa.py_buffer(numbers)])
 
 
 class Block:
@@ -199,32 +225,45 @@ def item_totals(blocks: DataFrame, ranges: int) -> DataFrame:
                         [0, *cuts.tolist()], np.split(items, cuts), np.split(counts, cuts))) if len(part)],
                     columns=["range", "block", "part", "first", "items", "counts"])
 
-    def totals(found: pd.DataFrame) -> pd.DataFrame:
-        sizes = found["items"].map(len).to_numpy() // 8
-        items, places = np.unique(np.frombuffer(b"".join(found["items"]), np.uint64), return_inverse=True)
-        counts, parts = np.frombuffer(b"".join(found["counts"]), np.uint32), np.repeat(found["part"].to_numpy(), sizes)
-        counted, weighed = (
-            np.bincount(places[parts == part], counts[parts == part], len(items)).astype(np.uint64) for part in (COUNTED, WEIGHED))
+    def totals(found: pa.Table) -> pa.Table:
+        hashes = numbers_in(found["items"], np.uint64)
+        ends = np.cumsum([len(own) for own in hashes])
+        items, _, places = ranked(np.concatenate(hashes))
+        total = {part: np.zeros(len(items), np.uint64) for part in (COUNTED, WEIGHED)}
+        for part, own, at in zip(found["part"].to_pylist(), numbers_in(found["counts"], np.uint32), np.split(places, ends[:-1])):
+            if part in total:
+                total[part][at] += own  # a block lists each item once
+        counted, weighed = total.values()
         is_word = items % 2 == 1
-        found["counted"], found["weighed"] = (
-            [part.tobytes() for part in np.split(total[places], np.cumsum(sizes)[:-1])] for total in (counted, weighed))
-        found["words_counted"] = found["words_known"] = 0
-        found.loc[found.index[0], ["words_counted", "words_known"]] = [
-            int((is_word & (counted > 0)).sum()), int((is_word & (counted + weighed > 0)).sum())]
-        return found[["block", "part", "first", "counted", "weighed", "words_counted", "words_known"]]
+        known = np.zeros((2, len(ends)), np.int64)
+        known[:, 0] = (is_word & (counted > 0)).sum(), (is_word & (counted + weighed > 0)).sum()
+        return pa.table({
+            "block": found["block"], "part": found["part"], "first": found["first"], "counted": packed_numbers(counted[places], ends),
+            "weighed": packed_numbers(weighed[places], ends), "words_counted": known[0], "words_known": known[1]})
 
     sliced = blocks.mapInPandas(slices, "range int, block long, part int, first long, items binary, counts binary")
-    return sliced.groupBy("range").applyInPandas(totals, TOTALS)
+    return sliced.groupBy("range").applyInArrow(totals, TOTALS)
+
 
+def with_totals(blocks: DataFrame, totals: DataFrame, names: list[str], work, schema: str) -> DataFrame:
+    """``work`` applied to each block's row and the totals ``names`` of its items, each in the order of ``Block.items``.
+
+    Blocks and totals stay in the buffers they arrive in, and results leave in small batches: several
+    copies of a block would fill an executor's memory.
+    """
 
-def with_totals(blocks: DataFrame, totals: DataFrame, work, schema: str) -> DataFrame:
-    """``work`` applied to each block's row and the totals of its items (counted and weighed, in the order of ``Block.items``)."""
+    def worked(block: pa.Table, found: pa.Table) -> pa.Table:
+        row = SimpleNamespace(ids=block["ids"][0].values, **{c: rows_in(block[c])[0] for c in ("sizes", "tokens", "words")})
+        result = work(row, *[in_order(found["first"].to_pylist(), numbers_in(found[name], np.uint64)) for name in names])
+        return pa.Table.from_batches(result.to_batches(max_chunksize=BATCH_ROWS), result.schema)
 
-    def worked(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("first")
-        return work(next(block.itertuples()), *[np.frombuffer(b"".join(found[c]), np.uint64).astype(np.float64) for c in ("counted", "weighed")])
+    def in_order(starts: list[int], parts: list[np.ndarray]) -> np.ndarray:
+        numbers = np.empty(sum(map(len, parts)))
+        for start, part in zip(starts, parts):
+            numbers[start:start + len(part)] = part
+        return numbers
 
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(worked, schema)
+    return blocks.groupBy("block").cogroup(totals.select("block", "first", *names).groupBy("block")).applyInArrow(worked, schema)
 
 
 def bucket(contexts: np.ndarray) -> np.ndarray:
@@ -244,13 +283,14 @@ def learn_weights(blocks: DataFrame, totals: DataFrame, texts: int, tokens: int,
     sums per bucket.  Each sum starts from one made-up pair, so no weight is zero.
     """
 
-    def estimates(row, counted: np.ndarray, _: np.ndarray) -> pd.DataFrame:
+    def estimates(row, counted: np.ndarray) -> pa.Table:
         block = Block.packed(row)
-        *_, word_at, pair_at = block.items()
+        word_at, pair_at = block.items()[2:]
         context = block.contexts(word_at, counted, texts)
-        return grouped({"bucket": bucket(context), "pair": share(counted[pair_at], context), "word": counted[word_at]})
+        found = grouped({"bucket": bucket(context), "pair": share(counted[pair_at], context), "word": counted[word_at]})
+        return pa.table({name: found[name].to_numpy() for name in found})
 
-    pairs = with_totals(blocks.filter(F.col("part") == WEIGHED), totals.filter(F.col("part") == WEIGHED), estimates,
+    pairs = with_totals(blocks.filter(F.col("part") == WEIGHED), totals.filter(F.col("part") == WEIGHED), ["counted"], estimates,
                         "bucket int, pair double, word double, n long")
     pairs = store(blocks.sparkSession, pairs.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")), "held-out-pairs")
     weights = np.full((3, BUCKETS), 1 / 3)
@@ -294,18 +334,18 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     weights = learn_weights(blocks, totals, texts[COUNTED], tokens[COUNTED], words_counted)
     train_texts, train_tokens = (n[COUNTED] + n[WEIGHED] for n in (texts, tokens))
 
-    def scores(row, counted: np.ndarray, weighed: np.ndarray) -> pd.DataFrame:
+    def scores(row, counted: np.ndarray, weighed: np.ndarray) -> pa.Table:
         block, counts = Block.packed(row), counted + weighed
-        *_, word_at, pair_at = block.items()
+        word_at, pair_at = block.items()[2:]
         context, word = block.contexts(word_at, counts, train_texts), counts[word_at]
         pair_weight, word_weight, equal_weight = (np.array(w)[bucket(context)] for w in weights)
         p = pair_weight * share(counts[pair_at], context) + word_weight * word / max(train_tokens, 1) + equal_weight / (words + 1)
         base = np.log10((word + 0.5) / (train_tokens + 0.5 * (words + 1)))
-        return pd.DataFrame({
+        return pa.table({
             "id": row.ids, "n_tokens": block.sizes, "n_known": np.add.reduceat((word > 0).astype(np.int64), block.starts),
-            "train_tokens": train_tokens, "base_score": np.add.reduceat(base, block.starts),
+            "train_tokens": np.full(len(block.sizes), train_tokens, np.int64), "base_score": np.add.reduceat(base, block.starts),
             "score": np.add.reduceat(np.log10(p), block.starts)})
 
-    scored = with_totals(blocks, totals, scores,
+    scored = with_totals(blocks, totals, ["counted", "weighed"], scores,
                          "id string, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("id", F.col("id").cast(docs.schema[id_column].dataType))
